@@ -24,7 +24,7 @@ from huddle.operators import relu_net
 from huddle.operators.metrics import cross_entropy
 
 MLP_LAYERS = [7, 64, 32, 2]
-MLP_ITERATIONS = (10, 20, 40, 80)
+MLP_ITERATIONS = (2, 3, 5, 8, 12, 20)
 DEFAULT_SEED = 2024
 
 

@@ -22,7 +22,11 @@ from huddle.sources.tables import read_stored, write_parquet
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature table as a lazy plan (not stored)."""
-    reg = reg_current_plays(spark, data_dir)
+    return feature_table_from(reg_current_plays(spark, data_dir))
+
+
+def feature_table_from(reg: DataFrame) -> DataFrame:
+    """The feature table from current regular-season plays."""
     summary = games.game_summary(reg)
     table = games.game_table(summary, games.team_game_stats(reg))
     team_form = form.team_form(games.team_games(table))
@@ -103,7 +107,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.rows.select("game_id", "split", "scaled")
 
 
-def _fit(prep: Prepared) -> MultilayerPerceptronClassificationModel:
+def fit_model(prep: Prepared) -> MultilayerPerceptronClassificationModel:
     fit_rows = prep.rows.filter(F.col("split") == "fit")
     val_rows = prep.rows.filter(F.col("split") == "validation")
     fitted, _ = model.fit_mlp(fit_rows, val_rows)
@@ -118,7 +122,7 @@ def _scored_test(fitted, prep: Prepared) -> DataFrame:
 def fit_and_save(spark: SparkSession, data_dir: str, job: str):
     out = run_dir(spark, job)
     prep = prepare(spark, store_feature_table(spark, data_dir, out), out)
-    fitted = _fit(prep)
+    fitted = fit_model(prep)
     fitted.save(f"{out}/model")
     return prep, fitted
 

@@ -65,3 +65,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reload a stored table with a declared schema (no inference)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
