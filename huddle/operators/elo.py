@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huddle.session import ship_package
+
 DEFAULT_K = 20.0
 DEFAULT_BASE = 1500.0
 DEFAULT_HOME_ADV = 65.0
@@ -37,6 +39,7 @@ def expected_home(home: float, away: float, home_adv: float) -> float:
 
 
 def _league_ordered(games: DataFrame) -> DataFrame:
+    ship_package(games.sparkSession)
     return (games.select(*ELO_GAME_COLUMNS)
             .repartition("league_id")
             .sortWithinPartitions("league_id", "game_date", "game_id"))

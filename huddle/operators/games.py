@@ -37,14 +37,35 @@ def play_flags(reg_plays: DataFrame) -> DataFrame:
                     success().alias("success")))
 
 
-def team_game_stats(reg_plays: DataFrame) -> DataFrame:
-    """Offensive statistics per ``(league_id, game_id, team)``.
+def _clock_order(value: str) -> Column:
+    """Sort key: clock ascending with NULL clocks last, ties broken by value."""
+    clock = F.col("game_seconds_remaining")
+    return F.struct(clock.isNull().cast("int").alias("n"), clock.alias("c"),
+                    F.col(value).alias("v"))
 
-    Means cover every possession row (``no_play`` included) and skip NULLs;
-    sums of all-NULL attempts are 0.
+
+def _first_key(value: str) -> Column:
+    return F.min(F.when(F.col(value).isNotNull(), _clock_order(value)))
+
+
+def _last_key(value: str) -> Column:
+    return F.max(F.when(F.col(value).isNotNull(), _clock_order(value)))
+
+
+SUMMARY_FIRST = ["season", "game_date", "home_team", "away_team"]
+SUMMARY_LAST = ["home_score", "away_score"]
+
+
+def game_rollup(reg_plays: DataFrame) -> DataFrame:
+    """One pass over the plays: a row per ``(league_id, game_id, posteam)``.
+
+    Each row carries the team's offensive statistics and, for the game
+    summary, the clock-ordered first and last keys of its rows (rows without
+    a possession team form their own group).  Both the statistics and the
+    summary derive from this table, so the plays are shuffled once; the
+    partial aggregation leaves a few rows per game and map task.
     """
-    possession = reg_plays.filter(F.col("posteam").isNotNull())
-    return (possession.groupBy("league_id", "game_id", F.col("posteam").alias("team"))
+    return (reg_plays.groupBy("league_id", "game_id", "posteam")
             .agg(F.sum(is_play().cast("long")).alias("plays"),
                  F.sum(turnover().cast("long")).alias("turnovers"),
                  F.coalesce(F.sum(F.col("pass_attempt").cast("long")), F.lit(0).cast("long"))
@@ -53,22 +74,33 @@ def team_game_stats(reg_plays: DataFrame) -> DataFrame:
                  .alias("rush_attempts"),
                  F.avg("epa").alias("epa_per_play"),
                  F.avg("yards_gained").alias("yards_per_play"),
-                 F.avg(success().cast("double")).alias("success_rate")))
+                 F.avg(success().cast("double")).alias("success_rate"),
+                 *[_first_key(c).alias(f"_first_{c}") for c in SUMMARY_FIRST],
+                 *[_last_key(c).alias(f"_last_{c}") for c in SUMMARY_LAST]))
 
 
-def _clock_order(value: str) -> Column:
-    """Sort key: clock ascending with NULL clocks last, ties broken by value."""
-    clock = F.col("game_seconds_remaining")
-    return F.struct(clock.isNull().cast("int").alias("n"), clock.alias("c"),
-                    F.col(value).alias("v"))
+def stats_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Offensive statistics per ``(league_id, game_id, team)``."""
+    return rollup.filter(F.col("posteam").isNotNull()).select(
+        "league_id", "game_id", F.col("posteam").alias("team"), *STAT_COLUMNS)
 
 
-def _first_non_null(value: str) -> Column:
-    return F.min(F.when(F.col(value).isNotNull(), _clock_order(value)))["v"]
+def summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """One row per game: first non-NULL teams, season and date in clock
+    order, last non-NULL scores, margin and label."""
+    games = (rollup.groupBy("league_id", "game_id")
+             .agg(*[F.min(f"_first_{c}")["v"].alias(c) for c in SUMMARY_FIRST],
+                  *[F.max(f"_last_{c}")["v"].alias(c) for c in SUMMARY_LAST]))
+    return with_outcome(games).select(*SUMMARY_COLUMNS)
+
 
+def team_game_stats(reg_plays: DataFrame) -> DataFrame:
+    """Offensive statistics per ``(league_id, game_id, team)``.
 
-def _last_non_null(value: str) -> Column:
-    return F.max(F.when(F.col(value).isNotNull(), _clock_order(value)))["v"]
+    Means cover every possession row (``no_play`` included) and skip NULLs;
+    sums of all-NULL attempts are 0.
+    """
+    return stats_from_rollup(game_rollup(reg_plays))
 
 
 def with_outcome(games: DataFrame) -> DataFrame:
@@ -79,20 +111,8 @@ def with_outcome(games: DataFrame) -> DataFrame:
 
 
 def game_summary(reg_plays: DataFrame) -> DataFrame:
-    """One row per regular-season game.
-
-    Teams, season and date are the first non-NULL value in clock order, the
-    scores the last non-NULL value; min/max of a struct key keeps this a
-    partial aggregation.
-    """
-    games = (reg_plays.groupBy("league_id", "game_id")
-             .agg(_first_non_null("season").alias("season"),
-                  _first_non_null("game_date").alias("game_date"),
-                  _first_non_null("home_team").alias("home_team"),
-                  _first_non_null("away_team").alias("away_team"),
-                  _last_non_null("home_score").alias("home_score"),
-                  _last_non_null("away_score").alias("away_score")))
-    return with_outcome(games).select(*SUMMARY_COLUMNS)
+    """One row per regular-season game (every game with a current play)."""
+    return summary_from_rollup(game_rollup(reg_plays))
 
 
 def _side(stats: DataFrame, side: str) -> DataFrame:

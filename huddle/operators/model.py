@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators import relu_net
 from huddle.operators.metrics import cross_entropy
+from huddle.session import ship_package
 
 MLP_LAYERS = [7, 64, 32, 2]
 MLP_ITERATIONS = (2, 3, 5, 8, 12, 20)
@@ -156,6 +157,7 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
     shards return their parameters for a row-weighted average, and AUCs come
     from summed 200-bucket score histograms.
     """
+    ship_package(spark)
     data = rows.select("game_id", "scaled", "label", "role")
     n_fit = data.filter(F.col("role") == "fit").count()
     if shards is None:

@@ -36,8 +36,8 @@ def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-season games with both sides' statistics."""
-    reg = reg_current_plays(spark, data_dir)
-    return games.game_table(games.game_summary(reg), games.team_game_stats(reg))
+    rollup = games.game_rollup(reg_current_plays(spark, data_dir))
+    return games.game_table(games.summary_from_rollup(rollup), games.stats_from_rollup(rollup))
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,16 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_from(reg: DataFrame) -> DataFrame:
-    """The feature table from current regular-season plays."""
-    summary = games.game_summary(reg)
-    table = games.game_table(summary, games.team_game_stats(reg))
+    """The feature table from current regular-season plays.
+
+    The per-game rollup is the only step that reads plays; it is
+    checkpointed to the shared folder, so the summary, the statistics, the
+    form windows and the Elo fold all start from that small stored table and
+    a lost executor never sends the job back to the plays.
+    """
+    rollup = games.game_rollup(reg).checkpoint(eager=True)
+    summary = games.summary_from_rollup(rollup)
+    table = games.game_table(summary, games.stats_from_rollup(rollup))
     team_form = form.team_form(games.team_games(table))
     ratings = elo.elo_ratings(elo.elo_history(summary))
     return features.game_features(summary, team_form, ratings)

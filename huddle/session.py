@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,3 +62,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     remove or overwrite what an earlier run stored.
     """
     return f"{shared_dir(spark)}/huddle/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Operators that run Python inside tasks (``mapInPandas``,
+    ``applyInPandas``, pandas UDFs) call this before building their plan.
+    The package is zipped once per process on the driver and added with
+    ``addPyFile``, which Spark serves to each executor, as ``--py-files``
+    would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    if "zip" not in _SHIPPED:
+        folder = tempfile.mkdtemp(prefix="huddle-package-")
+        _SHIPPED["zip"] = shutil.make_archive(f"{folder}/huddle", "zip",
+                                              root_dir=package.parent, base_dir=package.name)
+    sc.addPyFile(_SHIPPED["zip"])
+    _SHIPPED[app] = _SHIPPED["zip"]
