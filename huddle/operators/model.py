@@ -80,6 +80,8 @@ ROWS_PER_SHARD = 200_000
 
 
 def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    if len(pdf) == 0:
+        return np.zeros((0, relu_net.LAYERS[0])), np.zeros(0)
     pdf = pdf.sort_values("game_id", kind="mergesort")
     x = np.array(pdf["scaled"].tolist(), dtype=float).reshape(len(pdf), -1)
     y = pdf["label"].to_numpy(dtype=float)
