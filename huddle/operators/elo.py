@@ -38,11 +38,28 @@ def expected_home(home: float, away: float, home_adv: float) -> float:
     return 1.0 / (1.0 + 10.0 ** ((away - (home + home_adv)) / 400.0))
 
 
-def _league_ordered(games: DataFrame) -> DataFrame:
+FOLD_SCHEMA = ("league_id bigint, kind int, game_id string, season int, game_date date, "
+               "home_team string, away_team string, home_win int, rating double")
+
+
+def _fold_input(games: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Game rows (kind 1), preceded per league by starting ratings (kind 0)."""
     ship_package(games.sparkSession)
-    return (games.select(*ELO_GAME_COLUMNS)
-            .repartition("league_id")
-            .sortWithinPartitions("league_id", "game_date", "game_id"))
+    rows = games.select("league_id", F.lit(1).alias("kind"), "game_id", "season", "game_date",
+                        "home_team", "away_team", "home_win",
+                        F.lit(None).cast("double").alias("rating"))
+    if start is not None:
+        rows = rows.unionByName(start.select(
+            "league_id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("game_id"),
+            F.lit(None).cast("int").alias("season"), F.lit(None).cast("date").alias("game_date"),
+            F.col("team").alias("home_team"), F.lit(None).cast("string").alias("away_team"),
+            F.lit(None).cast("int").alias("home_win"), F.col("rating")))
+    return rows
+
+
+def _league_ordered(rows: DataFrame) -> DataFrame:
+    return (rows.repartition("league_id")
+            .sortWithinPartitions("league_id", "kind", "game_date", "game_id"))
 
 
 def _elo_fold(k: float, base: float, home_adv: float):
@@ -52,9 +69,11 @@ def _elo_fold(k: float, base: float, home_adv: float):
         for pdf in batches:
             n = len(pdf)
             leagues = pdf["league_id"].to_numpy()
+            kinds = pdf["kind"].to_numpy()
             homes = pdf["home_team"].to_numpy()
             aways = pdf["away_team"].to_numpy()
             results = pdf["home_win"].fillna(0).to_numpy(dtype=float)
+            starts = pdf["rating"].to_numpy(dtype=float)
             pre_h = np.empty(n)
             pre_a = np.empty(n)
             post_h = np.empty(n)
@@ -63,6 +82,9 @@ def _elo_fold(k: float, base: float, home_adv: float):
                 if leagues[i] != league:
                     league = leagues[i]
                     ratings = {}
+                if kinds[i] == 0:
+                    ratings[homes[i]] = starts[i]
+                    continue
                 h = ratings.get(homes[i], base)
                 a = ratings.get(aways[i], base)
                 delta = k * (results[i] - expected_home(h, a, home_adv))
@@ -70,20 +92,26 @@ def _elo_fold(k: float, base: float, home_adv: float):
                 ratings[aways[i]] = a - delta
                 pre_h[i], pre_a[i] = h, a
                 post_h[i], post_a[i] = h + delta, a - delta
-            yield pdf.assign(home_elo_pre=pre_h, away_elo_pre=pre_a,
-                             home_elo_post=post_h, away_elo_post=post_a)
+            keep = kinds == 1
+            out = pdf.loc[keep, ["league_id", "game_id", "season", "game_date", "home_team",
+                                 "away_team", "home_win"]]
+            yield out.assign(home_elo_pre=pre_h[keep], away_elo_pre=pre_a[keep],
+                             home_elo_post=post_h[keep], away_elo_post=post_a[keep])
     return fold
 
 
 def elo_history(games: DataFrame, k: float = DEFAULT_K, base: float = DEFAULT_BASE,
-                home_adv: float = DEFAULT_HOME_ADV) -> DataFrame:
+                home_adv: float = DEFAULT_HOME_ADV, start: DataFrame | None = None) -> DataFrame:
     """Every game with both teams' ratings before and after it.
 
     ``games`` needs the game summary columns (a tie or missing score is a
     home loss through ``home_win``).  Within a league the ratings always sum
     to ``base`` times the number of teams seen; the margin is ignored.
+    ``start`` optionally gives ``(league_id, team, rating)`` to resume a
+    league from stored ratings instead of from ``base``.
     """
-    return _league_ordered(games).mapInPandas(_elo_fold(k, base, home_adv), ELO_HISTORY_SCHEMA)
+    rows = _league_ordered(_fold_input(games, start))
+    return rows.mapInPandas(_elo_fold(k, base, home_adv), ELO_HISTORY_SCHEMA)
 
 
 def elo_ratings(history: DataFrame) -> DataFrame:
@@ -172,5 +200,5 @@ def elo_grid_losses(games: DataFrame, ks: Sequence[int], home_advs: Sequence[int
     grid = [(k, h) for k in ks for h in home_advs]
     kv = np.array([g[0] for g in grid], dtype=float)
     hv = np.array([g[1] for g in grid], dtype=float)
-    return _league_ordered(games).mapInPandas(_grid_fold(kv, hv, base, eps),
+    return _league_ordered(_fold_input(games)).mapInPandas(_grid_fold(kv, hv, base, eps),
                                               PARAMETER_SEARCH_SCHEMA)
