@@ -62,7 +62,8 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     step("train", train)
     predictions = step("predict", lambda: (f"{out}/predictions",
-                                           predict_from_artifacts(spark, data_dir, out, out)))
+                                           predict_from_artifacts(spark, data_dir, out, out,
+                                                                  current)))
 
     def report():
         path = f"{out}/report"

@@ -25,11 +25,21 @@ SLATE_COLUMNS = ["league_id", "odds_game_id", "commence_time", "home_team", "awa
                  "polled_at"]
 
 
-def slate_from(flat: DataFrame, plays: DataFrame, teams: DataFrame) -> DataFrame:
+def last_played(plays: DataFrame, already_current: bool = False) -> DataFrame:
+    """Each league's latest ``game_date`` over current plays (all season types).
+
+    Pass ``already_current`` for a stored current play table, which then
+    needs no second de-duplication, only a partial max per league.
+    """
+    cur = plays if already_current else current_plays(
+        plays, ["game_id", "play_id", "league_id", "game_date", "ingested_at"])
+    return cur.groupBy("league_id").agg(F.max("game_date").alias("_last"))
+
+
+def slate_from(flat: DataFrame, last: DataFrame, teams: DataFrame) -> DataFrame:
     """Games kicking off at least ``SLATE_AFTER_DAYS`` after the league's last
-    played date, each from its freshest poll, with team codes."""
-    last = (current_plays(plays, ["game_id", "play_id", "league_id", "game_date", "ingested_at"])
-            .groupBy("league_id").agg(F.max("game_date").alias("_last")))
+    played date (``last``: ``league_id, _last``), each from its freshest poll,
+    with team codes."""
     cutoff = F.to_timestamp(F.date_add(F.col("_last"), SLATE_AFTER_DAYS))
     upcoming = flat.join(last, "league_id").filter(F.col("commence_time") >= cutoff).drop("_last")
     latest = odds.latest_by(upcoming, ["league_id", "odds_game_id"])
@@ -39,7 +49,7 @@ def slate_from(flat: DataFrame, plays: DataFrame, teams: DataFrame) -> DataFrame
 def upcoming_slate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games still to be played with their freshest prices and team codes."""
     flat = odds.flatten_odds(elements(spark, data_dir))
-    return slate_from(flat, read_table(spark, data_dir, "plays"),
+    return slate_from(flat, last_played(read_table(spark, data_dir, "plays")),
                       read_table(spark, data_dir, "teams"))
 
 
@@ -49,8 +59,15 @@ def team_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.team_snapshot(feats)
 
 
-def _matchups(spark: SparkSession, data_dir: str, feats: DataFrame) -> DataFrame:
-    return serving.matchup_inputs(upcoming_slate(spark, data_dir), serving.team_snapshot(feats))
+def _matchups(spark: SparkSession, data_dir: str, feats: DataFrame,
+              current: DataFrame | None = None) -> DataFrame:
+    if current is None:
+        slate = upcoming_slate(spark, data_dir)
+    else:
+        slate = slate_from(odds.flatten_odds(elements(spark, data_dir)),
+                           last_played(current, already_current=True),
+                           read_table(spark, data_dir, "teams"))
+    return serving.matchup_inputs(slate, serving.team_snapshot(feats))
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +101,15 @@ def score_matchups(matchups: DataFrame, scaler: DataFrame,
 
 
 def predict_from_artifacts(spark: SparkSession, data_dir: str, artifacts: str,
-                           out_dir: str) -> DataFrame:
-    """Load the stored scaler and model, score the slate, write the predictions."""
+                           out_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Load the stored scaler and model, score the slate, write the predictions.
+
+    ``current`` is an optional stored current play table for the slate cut-off.
+    """
     feats = spark.read.schema(features.FEATURE_TABLE_SCHEMA).parquet(f"{artifacts}/features")
     scaler = spark.read.parquet(f"{artifacts}/scaler")
     model = MultilayerPerceptronClassificationModel.load(f"{artifacts}/model")
-    predictions = score_matchups(_matchups(spark, data_dir, feats), scaler, model)
+    predictions = score_matchups(_matchups(spark, data_dir, feats, current), scaler, model)
     write_parquet(predictions, f"{out_dir}/predictions")
     return spark.read.parquet(f"{out_dir}/predictions").select(*PREDICTION_COLUMNS)
 

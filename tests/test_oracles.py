@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import huddle.plans as plans_pkg
-from huddle.plans import analytics, games, loading, market
+from huddle.plans import analytics, games, loading, market, serving
 from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = {
@@ -32,6 +32,15 @@ QUERIES = {
     "flatten_odds": market.flatten_odds,
     "implied_probability": market.implied_probability,
     "odds_quotes": market.odds_quotes,
+    "resolve_teams": market.resolve_teams,
+    "upcoming_slate": serving.upcoming_slate,
+    "closing_lines": market.closing_lines,
+    "bookmaker_margin": market.bookmaker_margin,
+    "consensus_probability": market.consensus_probability,
+    "odds_movement": market.odds_movement,
+    "odds_game_link": market.odds_game_link,
+    "percent_format": market.percent_format,
+    "american_odds": market.american_odds,
 }
 
 SQL_DIR = Path(plans_pkg.__file__).parent
