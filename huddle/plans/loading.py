@@ -19,10 +19,20 @@ from huddle.sources.tables import read_stored, read_table, write_parquet
 
 PLAY_PARTITIONS = ["league_id", "season"]
 DEFAULT_BACKFILL_SEASONS = (2024, 2025)
+# Files per (league, season) partition: rows are clustered by game into this
+# many buckets, so a large league's season is written by several tasks and
+# no partition collects one small file from every task.
+WRITE_BUCKETS = 16
+
+
+def clustered_for_write(df: DataFrame, buckets: int = WRITE_BUCKETS) -> DataFrame:
+    """Cluster play rows by partition and game bucket before a partitioned write."""
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(buckets))
+    return df.repartition(*[F.col(c) for c in PLAY_PARTITIONS], bucket)
 
 
 def store_plays(df: DataFrame, path: str) -> None:
-    write_parquet(df.select(*PLAY_COLUMNS), path, PLAY_PARTITIONS)
+    write_parquet(clustered_for_write(df.select(*PLAY_COLUMNS)), path, PLAY_PARTITIONS)
 
 
 def read_stored_plays(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +93,7 @@ def backfill_into(spark: SparkSession, plays: DataFrame, table_path: str,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rebuilt.select(*PLAY_COLUMNS).write.mode("overwrite") \
+        clustered_for_write(rebuilt.select(*PLAY_COLUMNS)).write.mode("overwrite") \
             .partitionBy(*PLAY_PARTITIONS).parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

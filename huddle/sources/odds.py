@@ -53,8 +53,13 @@ def validate_polls(feed: DataFrame) -> DataFrame:
 
 
 def valid_polls(feed: DataFrame) -> DataFrame:
-    """Usable polls with the parsed body in ``games``."""
-    polls = validate_polls(feed).filter(F.col("status") == "ok")
+    """Usable polls with the parsed body in ``games``.
+
+    The status filter is applied before de-duplication (copies of a poll are
+    equal), so it reaches the Parquet scan as a pushed filter.
+    """
+    ok = feed.filter(F.col("http_status") == OK_STATUS)
+    polls = distinct_polls(ok).filter(F.json_array_length("body").isNotNull())
     return polls.select("poll_id", "league_id", "sport_key", "polled_at",
                         F.from_json("body", BODY_SCHEMA).alias("games"))
 
