@@ -33,12 +33,19 @@ def american_odds(price: str | Column) -> Column:
     return F.when(p >= 2, plus).when(p > 1, minus)
 
 
+def to_percent(x: str | Column) -> Column:
+    """A probability or edge, possibly stored as text, times 100; text that is
+    not a number becomes NULL."""
+    return _c(x).try_cast("double") * 100
+
+
 def percent_text(x: str | Column) -> Column:
     """``x * 100`` with one decimal (halves to even) and a '%'; NULL stays NULL.
 
-    A small negative value keeps its sign: -0.0004 is '-0.0%'.
+    A small negative value keeps its sign: -0.0004 is '-0.0%'.  Text input
+    is coerced to a number first (see ``to_percent``).
     """
-    v = _c(x) * 100
+    v = to_percent(x)
     rounded = F.bround(v, 1)
     text = F.when((v < 0) & (rounded == 0), F.lit("-0.0")).otherwise(rounded.cast("string"))
     return F.when(v.isNotNull(), F.concat(text, F.lit("%")))

@@ -33,6 +33,23 @@ BODY_SCHEMA = T.ArrayType(GAME)
 OK_STATUS = 200
 
 
+def read_landed_polls(spark, path: str, league_id: int, sport_key: str) -> DataFrame:
+    """Landed odds payload files (one JSON answer per file) as feed polls.
+
+    Each file becomes one poll of ``league_id``: its whole text is the body,
+    its modification time the poll time, and a hash of its path the poll id,
+    so the same validation and parsing apply as to the feed table.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
+        F.lit(league_id).cast("bigint").alias("league_id"),
+        F.lit(sport_key).alias("sport_key"),
+        F.col("_metadata.file_modification_time").alias("polled_at"),
+        F.lit(OK_STATUS).alias("http_status"),
+        F.col("value").alias("body"))
+
+
 def poll_status() -> Column:
     """'http_error', 'bad_json' (not a JSON array) or 'ok'."""
     return (F.when(F.col("http_status") != OK_STATUS, "http_error")

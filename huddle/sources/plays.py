@@ -63,6 +63,22 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLAY_SCHEMA).parquet(path)
 
 
+def read_plays_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
+    """Read header CSV play files (missing values written as ``NA``).
+
+    A CSV schema binds by position, so every column is read as text, selected
+    by name and then cast to its declared type; text that does not parse
+    becomes NULL, and a column the files lack is NULL throughout.
+    """
+    raw = (spark.read.option("header", True).option("nullValue", null_value)
+           .option("inferSchema", False).csv(path))
+    present = set(raw.columns)
+    return raw.select(*[
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in PLAY_SCHEMA.fields])
+
+
 def invalid_reason() -> Column:
     """Why a delivered row is unusable, or NULL for a valid row."""
     checks: list[tuple[Column, str]] = []

@@ -270,3 +270,36 @@ def test_relu_gradient_matches_finite_differences():
         num = (relu_net.loss_and_grad(theta + step, x, y)[0]
                - relu_net.loss_and_grad(theta - step, x, y)[0]) / 2e-6
         assert num == pytest.approx(g[i], abs=1e-6)
+
+
+def test_csv_round_trip_keeps_types_and_nulls(spark, tmp_path):
+    from huddle.sources.plays import read_plays_csv
+    from huddle.sources.tables import write_csv
+    from tests.builders import season_of_plays
+    plays = season_of_plays(spark).withColumn(
+        "epa", F.when(F.col("play_id") == 2, F.lit(None)).otherwise(F.col("epa")))
+    path = str(tmp_path / "plays_csv")
+    write_csv(plays.na.fill("NA", ["posteam"]).select(
+        *[F.coalesce(F.col(c).cast("string"), F.lit("NA")).alias(c) for c in plays.columns]),
+        path)
+    back = read_plays_csv(spark, path)
+    from tests.compare import assert_same_rows
+    assert back.schema == PLAY_SCHEMA
+    assert_same_rows(back, plays.toPandas())
+
+
+def test_landed_payload_files_become_polls(spark, tmp_path):
+    # Made-up odds payload for the test.
+    body = ('[{"id":"x","commence_time":"2027-01-10T20:25:00Z","home_team":"H",'
+            '"away_team":"V","bookmakers":[{"key":"k","markets":[{"key":"h2h","outcomes":'
+            '[{"name":"V","price":2.5},{"name":"H","price":1.6}]}]}]}]')
+    (tmp_path / "poll1.json").write_text(body)
+    polls = odds.read_landed_polls(spark, str(tmp_path), 7, "demo")
+    flat = odds.flatten_odds(odds.game_elements(odds.valid_polls(polls))).first()
+    assert (flat["league_id"], flat["home_decimal_odds"], flat["away_decimal_odds"]) == (7, 1.6, 2.5)
+
+
+def test_to_percent_coerces_text(spark):
+    from huddle.functions.odds import to_percent
+    df = spark.createDataFrame([("0.25",), ("oops",), (None,)], "x string")
+    assert [r["p"] for r in df.select(to_percent("x").alias("p")).collect()] == [25.0, None, None]
