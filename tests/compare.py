@@ -21,6 +21,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)) and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
@@ -52,11 +54,18 @@ def assert_same_rows(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1
     a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in expected.itertuples(index=False)), key=_key)
     for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (ra, rb)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+        _same(ra, rb, rel, (ra, rb))
+
+
+def _same(x, y, rel: float, context) -> None:
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        assert isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y), context
+        for xi, yi in zip(x, y):
+            _same(xi, yi, rel, context)
+    elif isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            assert x is None and y is None, context
+        else:
+            assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), context
+    else:
+        assert x == y, context
