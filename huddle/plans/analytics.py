@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from huddle.plans.output import published
 from huddle.functions.plays import is_play, success
 from huddle.operators import games
 from huddle.plans.games import reg_current_plays
@@ -16,6 +17,7 @@ def _summary_and_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return games.game_summary(reg), reg
 
 
+@published
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, home wins, ties, home-win rate, mean margin and points per league season."""
     summary, _ = _summary_and_plays(spark, data_dir)
@@ -47,6 +49,7 @@ def _count(cond: Column) -> Column:
     return F.coalesce(F.sum(cond.cast("long")), F.lit(0).cast("long"))
 
 
+@published
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings (wins, losses, ties, points) and offensive efficiency per team season."""
     summary, reg = _summary_and_plays(spark, data_dir)
@@ -70,6 +73,7 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("plays"))
 
 
+@published
 def top_offenses(spark: SparkSession, data_dir: str, top: int = 5,
                  min_plays: int = 100) -> DataFrame:
     """The most efficient offenses of each league season by EPA per play."""
@@ -85,6 +89,7 @@ def top_offenses(spark: SparkSession, data_dir: str, top: int = 5,
                                                       "epa_per_play", "plays")
 
 
+@published
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current result streak and longest winning streak of every team.
 
@@ -124,6 +129,7 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("longest_win"), F.lit(0)).cast("int").alias("longest_win"))
 
 
+@published
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time record of every pair of teams that met (team_a < team_b)."""
     summary, _ = _summary_and_plays(spark, data_dir)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from huddle.plans.output import published
 from huddle.operators import elo, form, games
 from huddle.sources.plays import current_plays, regular_season
 from huddle.sources.tables import read_table
@@ -19,45 +20,53 @@ def reg_current_plays(spark: SparkSession, data_dir: str,
     return regular_season(current_plays(plays, columns or games.GAME_PLAY_COLUMNS))
 
 
+@published
 def play_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular-season possession play flagged as real play, turnover, success."""
     return games.play_flags(reg_current_plays(spark, data_dir))
 
 
+@published
 def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offensive statistics of each team in each regular-season game."""
     return games.team_game_stats(reg_current_plays(spark, data_dir))
 
 
+@published
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-season games with teams, date, final score and label."""
     return games.game_summary(reg_current_plays(spark, data_dir))
 
 
+@published
 def game_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-season games with both sides' statistics."""
     rollup = games.game_rollup(reg_current_plays(spark, data_dir))
     return games.game_table(games.summary_from_rollup(rollup), games.stats_from_rollup(rollup))
 
 
+@published
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two rows per regular-season game with that side's statistics."""
-    return games.team_games(game_table(spark, data_dir))
+    return games.team_games(game_table.unrounded(spark, data_dir))
 
 
+@published
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean form over each team's three previous games."""
-    return form.rolling_form(team_games(spark, data_dir))
+    return form.rolling_form(team_games.unrounded(spark, data_dir))
 
 
+@published
 def ewma_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged EWMA form in spans 3 and 7."""
-    return form.ewma_form(team_games(spark, data_dir))
+    return form.ewma_form(team_games.unrounded(spark, data_dir))
 
 
+@published
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of rest before each team game."""
-    summary = game_summary(spark, data_dir)
+    summary = game_summary.unrounded(spark, data_dir)
     long = summary.selectExpr(
         "league_id", "game_id", "game_date",
         "inline(array(named_struct('team', home_team), named_struct('team', away_team)))")
@@ -66,19 +75,21 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, EWMAs and rest days of every team going into every game."""
-    return form.team_form(team_games(spark, data_dir))
+    return form.team_form(team_games.unrounded(spark, data_dir))
 
 
 def elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regular-season game with pre- and post-game ratings."""
-    return elo.elo_history(game_summary(spark, data_dir))
+    return elo.elo_history(game_summary.unrounded(spark, data_dir))
 
 
+@published
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-game Elo ratings of both teams for every regular-season game."""
     return elo.elo_ratings(elo_history(spark, data_dir))
 
 
+@published
 def current_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rating after all its regular-season games."""
     return elo.current_elo(elo_history(spark, data_dir))

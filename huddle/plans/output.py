@@ -1,0 +1,48 @@
+"""The precision of published result tables.
+
+Published tables carry their doubles at six decimals, rounded half up by
+``floor(x * 1e6 + 0.501) / 1e6``.  A fixed precision makes results compare
+exactly across runs, partition counts and engines, where summation order can
+otherwise change the last bit of a mean.  Stored tables keep full precision;
+only the returned result is rounded.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SCALE = 1e6
+
+
+def six_decimals(c: Column) -> Column:
+    """Round a double to six decimals; NULL, NaN and infinities stay as they are."""
+    finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+    return F.when(finite, F.floor(c * SCALE + 0.501) / SCALE).otherwise(c)
+
+
+def rounded(df: DataFrame) -> DataFrame:
+    """Round every double column, and every array of doubles, to six decimals."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.DoubleType):
+            c = six_decimals(c)
+        elif isinstance(field.dataType, T.ArrayType) and \
+                isinstance(field.dataType.elementType, T.DoubleType):
+            c = F.transform(c, six_decimals)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def published(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose returned table is published at six decimals."""
+    @functools.wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        return rounded(job(*args, **kwargs))
+    run.unrounded = job
+    return run

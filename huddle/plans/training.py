@@ -14,6 +14,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.plans.output import published
 from huddle.operators import elo, features, form, games, metrics, model
 from huddle.plans.games import reg_current_plays
 from huddle.session import run_dir
@@ -48,11 +49,13 @@ def store_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return read_stored(spark, path, features.FEATURE_TABLE_SCHEMA)
 
 
+@published
 def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the training feature table."""
     return store_feature_table(spark, data_dir, run_dir(spark, "game_features"))
 
 
+@published
 def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the team form table."""
     reg = reg_current_plays(spark, data_dir)
@@ -64,18 +67,20 @@ def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, then read it back with the declared schema."""
-    stored = game_features(spark, data_dir)
+    stored = game_features.unrounded(spark, data_dir)
     return stored.select("game_id", "game_date", "home_win")
 
 
+@published
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven model inputs (NULL as 0) and the label per game."""
-    return features.feature_matrix(game_features(spark, data_dir))
+    return features.feature_matrix(game_features.unrounded(spark, data_dir))
 
 
+@published
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit / validation / test assignment by time."""
-    return features.time_split(game_features(spark, data_dir))
+    return features.time_split(game_features.unrounded(spark, data_dir))
 
 
 @dataclass
@@ -107,6 +112,7 @@ def prepare(spark: SparkSession, feats: DataFrame, out_dir: str) -> Prepared:
     return Prepared(rows, scaler, means, sds, out_dir)
 
 
+@published
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored inputs with training-only statistics; the statistics are stored."""
     out = run_dir(spark, "standardize_features")
