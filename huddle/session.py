@@ -36,6 +36,13 @@ def build_session(app: str = "huddle", master: str | None = None,
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """The feed's timestamps and dates are UTC wall-clock values; cut-offs
+    such as "midnight UTC three days after game day" need a UTC session clock."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

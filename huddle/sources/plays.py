@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from huddle.session import pin_utc
+
 PLAY_SCHEMA = T.StructType([
     T.StructField("game_id", T.StringType()),
     T.StructField("play_id", T.LongType()),
@@ -60,6 +62,7 @@ FLAG_COLUMNS = ["pass_attempt", "rush_attempt", "interception", "fumble_lost"]
 
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
     """Read landed play records with the declared schema (no inference)."""
+    pin_utc(spark)
     return spark.read.schema(PLAY_SCHEMA).parquet(path)
 
 

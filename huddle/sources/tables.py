@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from huddle.session import pin_utc
 from huddle.sources.plays import PLAY_SCHEMA
 
 TEAM_SCHEMA = T.StructType([
@@ -45,7 +46,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the feed's tables with its declared schema."""
+    """Read one of the feed's tables with its declared schema (UTC session clock)."""
+    pin_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
