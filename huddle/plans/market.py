@@ -176,6 +176,7 @@ def odds_game_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_games(odds_games(spark, data_dir), game_summary.unrounded(spark, data_dir))
 
 
+@published
 def market_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and AUC of the closing consensus per league and season."""
     summary = game_summary.unrounded(spark, data_dir)
@@ -189,6 +190,7 @@ def market_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.loss_and_auc_by(rows, ["league_id", "season"])
 
 
+@published
 def elo_edge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat one-unit bets wherever the pre-game Elo forecast beats the first
     bookmaker's closing implied probability."""

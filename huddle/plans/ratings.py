@@ -25,6 +25,7 @@ def elo_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.loss_and_auc_by(_forecasts(spark, data_dir), ["league_id", "season"])
 
 
+@published
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the Elo forecast per league from 200 fixed thresholds."""
     return metrics.binned_auc_by(_forecasts(spark, data_dir), ["league_id"])
