@@ -37,6 +37,7 @@ def elo_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_bins(_forecasts(spark, data_dir))
 
 
+@published
 def elo_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss for every (k, home advantage) of the grid; the best is flagged.
 
