@@ -74,6 +74,18 @@ def test_similar_rows_with_repeated_and_null_ids(odd):
     assert similar.similarity_classes(odd.limit(0)).count() == 0
 
 
+def test_similar_sets_share_a_part():
+    drawn = np.random.default_rng(8)
+    common = np.sort(drawn.integers(0, 1 << 63, 300).astype(np.uint64) * np.uint64(2))
+    for size in [*range(6, 60), 200, 700]:
+        base = np.unique(np.concatenate([drawn.choice(common, min(size // 2, 200), replace=False), drawn.integers(0, 1 << 63, size - size // 2).astype(np.uint64) * np.uint64(2)]))
+        lost = base.size * 15 // 100
+        for other in (np.delete(base, drawn.choice(base.size, lost, replace=False)), np.delete(base, np.arange(lost)), np.delete(base, np.arange(base.size - lost, base.size))):
+            for frequent in (common, common[:0], base, other):
+                a, b = dict(similar.part_keys(base, 85, frequent)), dict(similar.part_keys(other, 85, frequent))
+                assert lost == 0 or any(np.intersect1d(a[c], b[c]).size for c in a.keys() & b.keys())
+
+
 def test_linked_blocks_keep_the_same_classes():
     drawn = np.random.default_rng(3)
     base = np.sort(drawn.integers(0, 1 << 60, 100).astype(np.uint64))
