@@ -39,21 +39,30 @@ def expected_home(home: float, away: float, home_adv: float) -> float:
 
 
 FOLD_SCHEMA = ("league_id bigint, kind int, game_id string, season int, game_date date, "
-               "home_team string, away_team string, home_win int, rating double")
+               "home_team string, away_team string, home_win int, rating double, pull double")
 
 
-def _fold_input(games: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Game rows (kind 1), preceded per league by starting ratings (kind 0)."""
+def _fold_input(games: DataFrame, start: DataFrame | None = None,
+                by_margin: bool = False) -> DataFrame:
+    """Game rows (kind 1), preceded per league by starting ratings (kind 0).
+
+    ``pull`` scales how far a game moves the ratings: 1, or with ``by_margin``
+    the logarithm of the margin plus one, which is 0 for a tie or no score.
+    """
     ship_package(games.sparkSession)
+    pull = F.lit(1.0)
+    if by_margin:
+        pull = F.log1p(F.abs(F.coalesce(F.col("home_margin"), F.lit(0))).cast("double"))
     rows = games.select("league_id", F.lit(1).alias("kind"), "game_id", "season", "game_date",
                         "home_team", "away_team", "home_win",
-                        F.lit(None).cast("double").alias("rating"))
+                        F.lit(None).cast("double").alias("rating"), pull.alias("pull"))
     if start is not None:
         rows = rows.unionByName(start.select(
             "league_id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("game_id"),
             F.lit(None).cast("int").alias("season"), F.lit(None).cast("date").alias("game_date"),
             F.col("team").alias("home_team"), F.lit(None).cast("string").alias("away_team"),
-            F.lit(None).cast("int").alias("home_win"), F.col("rating")))
+            F.lit(None).cast("int").alias("home_win"), F.col("rating"),
+            F.lit(1.0).alias("pull")))
     return rows
 
 
@@ -74,6 +83,7 @@ def _elo_fold(k: float, base: float, home_adv: float):
             aways = pdf["away_team"].to_numpy()
             results = pdf["home_win"].fillna(0).to_numpy(dtype=float)
             starts = pdf["rating"].to_numpy(dtype=float)
+            pulls = pdf["pull"].to_numpy(dtype=float)
             pre_h = np.empty(n)
             pre_a = np.empty(n)
             post_h = np.empty(n)
@@ -87,7 +97,7 @@ def _elo_fold(k: float, base: float, home_adv: float):
                     continue
                 h = ratings.get(homes[i], base)
                 a = ratings.get(aways[i], base)
-                delta = k * (results[i] - expected_home(h, a, home_adv))
+                delta = k * pulls[i] * (results[i] - expected_home(h, a, home_adv))
                 ratings[homes[i]] = h + delta
                 ratings[aways[i]] = a - delta
                 pre_h[i], pre_a[i] = h, a
@@ -101,16 +111,18 @@ def _elo_fold(k: float, base: float, home_adv: float):
 
 
 def elo_history(games: DataFrame, k: float = DEFAULT_K, base: float = DEFAULT_BASE,
-                home_adv: float = DEFAULT_HOME_ADV, start: DataFrame | None = None) -> DataFrame:
+                home_adv: float = DEFAULT_HOME_ADV, start: DataFrame | None = None,
+                by_margin: bool = False) -> DataFrame:
     """Every game with both teams' ratings before and after it.
 
     ``games`` needs the game summary columns (a tie or missing score is a
     home loss through ``home_win``).  Within a league the ratings always sum
-    to ``base`` times the number of teams seen; the margin is ignored.
+    to ``base`` times the number of teams seen.  The margin is ignored unless
+    ``by_margin`` scales each change by the logarithm of the margin plus one.
     ``start`` optionally gives ``(league_id, team, rating)`` to resume a
     league from stored ratings instead of from ``base``.
     """
-    rows = _league_ordered(_fold_input(games, start))
+    rows = _league_ordered(_fold_input(games, start, by_margin))
     return rows.mapInPandas(_elo_fold(k, base, home_adv), ELO_HISTORY_SCHEMA)
 
 

@@ -20,14 +20,17 @@ EWMA_SPANS = (3, 7)
 DEFAULT_REST_DAYS = 7
 
 
-def team_window() -> Window:
-    return (Window.partitionBy("league_id", "team")
+TEAM = ("league_id", "team")
+
+
+def team_window(by: Sequence[str] = TEAM) -> Window:
+    return (Window.partitionBy(*by)
             .orderBy(F.col("game_date").asc(), F.col("game_id").asc()))
 
 
-def rolling_mean(value: str, n: int = 3) -> Column:
+def rolling_mean(value: str, n: int = 3, by: Sequence[str] = TEAM) -> Column:
     """Mean of the non-NULL values over the team's ``n`` preceding games."""
-    return F.avg(value).over(team_window().rowsBetween(-n, -1))
+    return F.avg(value).over(team_window(by).rowsBetween(-n, -1))
 
 
 def rest_days(default: int = DEFAULT_REST_DAYS) -> Column:
@@ -61,7 +64,7 @@ def _ewma_fold(history: Column, field: str, span: int) -> Column:
 
 
 def ewma_columns(measures: Sequence[str] = tuple(FORM_MEASURES),
-                 spans: Sequence[int] = EWMA_SPANS) -> list[Column]:
+                 spans: Sequence[int] = EWMA_SPANS, by: Sequence[str] = TEAM) -> list[Column]:
     """``ewma_{name}_{span}`` for every measure and span.
 
     The earlier games are collected once per row (``rowsBetween`` up to the
@@ -70,7 +73,7 @@ def ewma_columns(measures: Sequence[str] = tuple(FORM_MEASURES),
     plays at most one game per date).
     """
     history = F.collect_list(F.struct(*[F.col(m) for m in measures])).over(
-        team_window().rowsBetween(Window.unboundedPreceding, -1))
+        team_window(by).rowsBetween(Window.unboundedPreceding, -1))
     cols = []
     for m in measures:
         for s in spans:
@@ -102,11 +105,35 @@ TEAM_FORM_COLUMNS = (["league_id", "game_id", "team", "game_date"]
                      + ["days_since_last"])
 
 
-def team_form(games: DataFrame, n: int = 3) -> DataFrame:
-    """Rolling means, EWMAs and rest days in one pass over the team windows."""
+def team_form(games: DataFrame, n: int = 3, by: Sequence[str] = TEAM) -> DataFrame:
+    """Rolling means, EWMAs and rest days in one pass over the team windows.
+
+    ``by`` names what the means restart with; rest days never restart.
+    """
     return games.select(
         "league_id", "game_id", "team", "game_date",
-        *[rolling_mean(m, n).alias(f"rolling_{name}") for m, name in FORM_MEASURES.items()],
-        *ewma_columns(),
+        *[rolling_mean(m, n, by).alias(f"rolling_{name}") for m, name in FORM_MEASURES.items()],
+        *ewma_columns(by=by), *[c for c in by if c not in TEAM],
         rest_days().alias("days_since_last"),
-    ).select(*TEAM_FORM_COLUMNS)
+    ).select(*TEAM_FORM_COLUMNS[:3], *[c for c in by if c not in TEAM], *TEAM_FORM_COLUMNS[3:])
+
+
+# What a defence allows, by the opponent's statistic.
+ALLOWED = {"epa_per_play": "rolling_epa_allowed", "yards_per_play": "rolling_yards_allowed",
+           "success_rate": "rolling_success_allowed", "turnovers": "rolling_takeaways"}
+
+
+def defensive_form(table: DataFrame, n: int = 3) -> DataFrame:
+    """What each team's defence allowed over its ``n`` games before each game of ``table``.
+
+    Means skip games whose opponent had no possession rows, and are NULL if
+    there is no other.
+    """
+    def side(me: str, other: str) -> Column:
+        return F.struct(F.col(f"{me}_team").alias("team"),
+                        *[F.col(f"{other}_{v}").alias(v) for v in ALLOWED])
+
+    allowed = table.select("league_id", "game_id", "game_date",
+                           F.inline(F.array(side("home", "away"), side("away", "home"))))
+    return allowed.select("league_id", "game_id", "team", "game_date",
+                          *[rolling_mean(v, n).alias(name) for v, name in ALLOWED.items()])

@@ -62,8 +62,8 @@ def game_rollup(reg_plays: DataFrame) -> DataFrame:
     Each row carries the team's offensive statistics and, for the game
     summary, the clock-ordered first and last keys of its rows (rows without
     a possession team form their own group).  Both the statistics and the
-    summary derive from this table, so the plays are shuffled once; the
-    partial aggregation leaves a few rows per game and map task.
+    summary derive from this table, and current plays already lie
+    together by game, so no further shuffle is needed.
     """
     return (reg_plays.groupBy("league_id", "game_id", "posteam")
             .agg(F.sum(is_play().cast("long")).alias("plays"),

@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -76,7 +75,8 @@ def fit_mlp(fit_rows: DataFrame, validation_rows: DataFrame, seed: int = DEFAULT
 # ---------------------------------------------------------------- ReLU network
 
 HISTORY_SCHEMA = "epoch int, loss double, auc double, val_loss double, val_auc double"
-ROWS_PER_SHARD = 200_000
+SHARDS = 4
+MOST_ROWS = 4_000_000
 
 
 def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -88,31 +88,6 @@ def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
-def _single_task(epochs: int, batch: int, seed: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = pdf[pdf["role"] == "fit"]
-        val = pdf[pdf["role"] == "validation"]
-        x, y = _arrays(fit)
-        xv, yv = _arrays(val)
-        theta = relu_net.init_params(seed)
-        m = np.zeros_like(theta)
-        v = np.zeros_like(theta)
-        t = 0
-        rows = []
-        for epoch in range(1, epochs + 1):
-            rng = np.random.default_rng([seed, epoch])
-            theta, m, v, t = relu_net.adam_epoch(theta, m, v, t, x, y, batch, rng)
-            p = relu_net.forward(theta, x)
-            pv = relu_net.forward(theta, xv) if len(yv) else np.zeros(0)
-            rows.append((epoch, relu_net.mean_loss(theta, x, y), relu_net.exact_auc(p, y),
-                         relu_net.mean_loss(theta, xv, yv) if len(yv) else float("nan"),
-                         relu_net.exact_auc(pv, yv) if len(yv) else float("nan"),
-                         theta.tolist() if epoch == epochs else None))
-        return pd.DataFrame(rows, columns=["epoch", "loss", "auc", "val_loss", "val_auc",
-                                           "params"])
-    return run
-
-
 SHARD_RESULT_SCHEMA = ("shard int, rows long, theta array<double>, m array<double>, "
                        "v array<double>, t long, fit_loss_sum double, fit_rows long, "
                        "val_loss_sum double, val_rows long, fit_hist array<double>, "
@@ -148,31 +123,21 @@ def _shard_epoch(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t: int, epoch:
 
 
 def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: int = 16,
-               seed: int = DEFAULT_SEED, shards: int | None = None,
-               rows_per_shard: int = ROWS_PER_SHARD) -> tuple[DataFrame, np.ndarray]:
+               seed: int = DEFAULT_SEED, shards: int = SHARDS,
+               most_rows: int = MOST_ROWS) -> tuple[DataFrame, np.ndarray]:
     """Train the ReLU network; returns the per-epoch history and the weights.
 
     ``rows`` holds ``game_id``, ``scaled``, ``label`` and ``role`` ('fit' or
-    'validation').  The shard count defaults to the fit rows divided by
-    ``rows_per_shard``; with one shard the whole run is a single task and the
-    history has exact AUCs, otherwise every epoch is one Spark job whose
-    shards return their parameters for a row-weighted average, and AUCs come
-    from summed 200-bucket score histograms.
+    'validation').  Every epoch is one Spark job over ``shards`` groups of
+    games, which return their parameters for a row-weighted average; AUCs come
+    from summed 200-bucket score histograms.  The number of shards does not
+    depend on the rows.  ``most_rows`` bounds the rows that training holds in
+    memory: of more rows, an even share chosen by game is used.
     """
     ship_package(spark)
     data = rows.select("game_id", "scaled", "label", "role")
-    n_fit = data.filter(F.col("role") == "fit").count()
-    if shards is None:
-        shards = max(1, math.ceil(n_fit / rows_per_shard))
-    if shards == 1:
-        out = (data.groupBy(F.lit(0).alias("_g")).applyInPandas(
-            _single_task(epochs, batch, seed),
-            "epoch int, loss double, auc double, val_loss double, val_auc double, "
-            "params array<double>")).cache()
-        history = out.select("epoch", "loss", "auc", "val_loss", "val_auc")
-        params = out.filter(F.col("params").isNotNull()).first()["params"]
-        return history, np.array(params)
-
+    share = int(min(1.0, most_rows / max(data.count(), 1)) * (1 << 20))
+    data = data.filter(F.pmod(F.xxhash64("game_id", F.lit("share")), F.lit(1 << 20)) < share)
     sharded = data.withColumn("shard", F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int"))
     sharded = sharded.checkpoint(eager=True)
     theta = relu_net.init_params(seed)

@@ -20,16 +20,15 @@ from huddle.sources.tables import read_stored, read_table, write_parquet
 
 PLAY_PARTITIONS = ["league_id", "season"]
 DEFAULT_BACKFILL_SEASONS = (2024, 2025)
-# Files per (league, season) partition: rows are clustered by game into this
-# many buckets, so a large league's season is written by several tasks and
-# no partition collects one small file from every task.
-WRITE_BUCKETS = 16
 
 
-def clustered_for_write(df: DataFrame, buckets: int = WRITE_BUCKETS) -> DataFrame:
-    """Cluster play rows by partition and game bucket before a partitioned write."""
-    bucket = F.pmod(F.xxhash64("game_id"), F.lit(buckets))
-    return df.repartition(*[F.col(c) for c in PLAY_PARTITIONS], bucket)
+def clustered_for_write(df: DataFrame) -> DataFrame:
+    """Bring the rows of a league's season together before a partitioned write.
+
+    Adaptive execution joins small partitions and splits large ones, so a small
+    season becomes one file and a large one is written by many tasks.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in PLAY_PARTITIONS])
 
 
 def store_plays(df: DataFrame, path: str) -> None:
@@ -91,13 +90,9 @@ def backfill_into(spark: SparkSession, plays: DataFrame, table_path: str,
     partitions the rebuilt rows fall into.
     """
     rebuilt = in_seasons(current_plays(plays), seasons)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clustered_for_write(rebuilt.select(*PLAY_COLUMNS)).write.mode("overwrite") \
-            .partitionBy(*PLAY_PARTITIONS).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    clustered_for_write(rebuilt.select(*PLAY_COLUMNS)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*PLAY_PARTITIONS).parquet(table_path)
     return in_seasons(read_stored_plays(spark, table_path), seasons)
 
 

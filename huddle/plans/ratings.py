@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from huddle.plans.output import published
 from huddle.operators import elo, metrics
 from huddle.plans.games import elo_history, game_summary
+from huddle.session import run_dir
+from huddle.sources.tables import write_parquet
 
 GRID_K = (10, 15, 20, 25, 30, 40)
 GRID_HOME_ADV = (0, 25, 50, 65, 80, 100)
@@ -25,6 +27,17 @@ def elo_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.loss_and_auc_by(_forecasts(spark, data_dir), ["league_id", "season"])
 
 
+def elo_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Elo ratings moved further by clear wins, and score them as ``elo_backtest`` does."""
+    path = f"{run_dir(spark, 'elo_margin_ratings')}/ratings"
+    games = game_summary.unrounded(spark, data_dir)
+    write_parquet(elo.elo_history(games, by_margin=True), path)
+    hist = spark.read.parquet(path)
+    rows = hist.select("league_id", "season", "game_id", elo.elo_probability().alias("p"),
+                       F.col("home_win").alias("y"))
+    return metrics.loss_and_auc_by(rows, ["league_id", "season"])
+
+
 @published
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the Elo forecast per league from 200 fixed thresholds."""

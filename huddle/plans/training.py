@@ -65,6 +65,23 @@ def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*form.TEAM_FORM_COLUMNS)
 
 
+def team_form_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store team form whose means restart each season, to compare with ``team_form``."""
+    reg = reg_current_plays(spark, data_dir)
+    table = games.game_table(games.game_summary(reg), games.team_game_stats(reg))
+    seasons = table.select("game_id", "season")
+    rows = games.team_games(table).join(seasons, "game_id")
+    path = f"{run_dir(spark, 'team_form_by_season')}/team_form"
+    write_parquet(form.team_form(rows, by=(*form.TEAM, "season")), path)
+    return spark.read.parquet(path)
+
+
+def defensive_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each team's defence allowed over its three games before each regular-season game."""
+    reg = reg_current_plays(spark, data_dir)
+    return form.defensive_form(games.game_table(games.game_summary(reg), games.team_game_stats(reg)))
+
+
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, then read it back with the declared schema."""
     stored = game_features.unrounded(spark, data_dir)
@@ -197,7 +214,7 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_relu_model(spark: SparkSession, data_dir: str, epochs: int = 50, batch: int = 16,
-                   seed: int = model.DEFAULT_SEED, shards: int | None = None) -> DataFrame:
+                   seed: int = model.DEFAULT_SEED, shards: int = model.SHARDS) -> DataFrame:
     """Train the ReLU/Adam network; per-epoch loss and AUC; weights stored."""
     out = run_dir(spark, "fit_relu_model")
     prep = prepare(spark, store_feature_table(spark, data_dir, out), out)

@@ -118,14 +118,15 @@ def current_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> Dat
     ``columns`` limits the carried columns (the key is always kept), so that
     downstream jobs never drag wide text such as ``desc`` through the shuffle.
     Rows that share the latest ``ingested_at`` are copies, so any of them is
-    the current version.  ``max_by`` aggregates partially: copies and old
-    versions are dropped on the map side.  The result is order-free and
+    the current version.  Plays are clustered by game first, which every later
+    aggregation by game reuses, so the plays are shuffled once.  A game has a
+    few hundred plays, so no game is a hot key.  The result is order-free and
     idempotent, so it also serves as the merge of new landings into a stored
     table: ``current_plays(stored.unionByName(batch))``.
     """
     wanted = list(columns) if columns is not None else PLAY_COLUMNS
     carried = [c for c in wanted if c not in PLAY_KEY]
-    latest = (plays.groupBy(*PLAY_KEY)
+    latest = (plays.repartition("game_id").groupBy(*PLAY_KEY)
               .agg(F.max_by(F.struct(*carried), F.col("ingested_at")).alias("_v")))
     out = latest.select(*PLAY_KEY, *[F.col("_v")[c].alias(c) for c in carried])
     order = [c for c in PLAY_COLUMNS if c in PLAY_KEY or c in carried]
