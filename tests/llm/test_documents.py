@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from huddle.llm import language, licenses, mixing, packing, pseudonyms, quality_rules, similar
 
@@ -71,7 +72,12 @@ def test_similar_rows_with_repeated_and_null_ids(odd):
     kept = similar.without_similar(odd)
     assert kept.columns == odd.columns
     assert {r.doc_id for r in kept.where("text is null or doc_id in (8, 9)").collect()} == {0}
+    assert [r.doc_id for r in kept.where(F.lower("text") == BASE).collect()] == [7]
     assert similar.similarity_classes(odd.limit(0)).count() == 0
+    # Made-up rows: one id with two texts, of which the second has no copy elsewhere.
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = odd.sparkSession.createDataFrame([(1, BASE), (2, BASE), (2, other), (2, other), (None, "no id")], "doc_id long, text string")
+    assert sorted((str(r.doc_id), r.text) for r in similar.without_similar(rows).collect()) == [("1", BASE), ("2", other), ("None", "no id")]
 
 
 def test_similar_sets_share_a_part():
@@ -262,8 +268,6 @@ def test_pseudonyms_keep_formats_and_links(spark):
 
 
 def test_permutation_is_one_to_one(spark):
-    from pyspark.sql import functions as F
-
     rows = spark.range(10_000).select(pseudonyms._permuted_digits(F.lpad(F.col("id").cast("string"), 4, F.lit("0")), "k", "t").alias("p"))
     assert rows.distinct().count() == 10_000
     days = spark.range(73049).select(pseudonyms._date(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string"), "k").alias("p"))
