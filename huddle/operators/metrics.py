@@ -44,6 +44,26 @@ def auc_by(df: DataFrame, groups: Sequence[str], p: str = "p", y: str = "y",
                       .alias(name))
 
 
+def auc_overall(df: DataFrame, p: str = "p", y: str = "y", name: str = "auc") -> DataFrame:
+    """Exact ROC AUC of all rows, as in ``auc_by``, with no single-task window.
+
+    Probabilities are range-partitioned; each one's count of smaller negatives is
+    that of the earlier partitions plus that of its own.
+    """
+    counts = df.groupBy(F.col(p).alias("_p")).agg(
+        F.sum(F.col(y).cast("long")).alias("_pos"), F.sum((1 - F.col(y)).cast("long")).alias("_neg"))
+    ranged = (counts.repartitionByRange("_p").withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum("_neg").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy("_part").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce(F.col("_own"), F.lit(0)) + F.col("_neg") * 0.5
+    placed = ranged.withColumn("_own", F.sum("_neg").over(smaller)).join(offsets, "_part")
+    pos, neg = F.sum("_pos"), F.sum("_neg")
+    return placed.agg(F.when((pos > 0) & (neg > 0), F.sum(F.col("_pos") * below) / (pos * neg)).alias(name))
+
+
 def binned_auc_by(df: DataFrame, groups: Sequence[str], p: str = "p", y: str = "y",
                   thresholds: int = 200, name: str = "auc_approx") -> DataFrame:
     """ROC AUC from ``thresholds`` evenly spaced thresholds in [0, 1].
@@ -84,7 +104,8 @@ def loss_and_auc_by(df: DataFrame, groups: Sequence[str], p: str = "p",
     data = df if groups else df.withColumn("_all", F.lit(1))
     loss = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"),
                                    F.avg(cross_entropy(F.col(p), F.col(y))).alias("log_loss"))
-    out = loss.join(auc_by(data, keys, p, y), keys, "left")
+    auc = auc_by(data, keys, p, y) if groups else auc_overall(df, p, y).withColumn("_all", F.lit(1))
+    out = loss.join(auc, keys, "left")
     return out if groups else out.drop("_all")
 
 

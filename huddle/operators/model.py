@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -122,10 +123,20 @@ def _shard_epoch(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t: int, epoch:
     return run
 
 
+class ReluFit(NamedTuple):
+    """A trained network: its per-epoch history, its last weights and the best epoch's."""
+    history: DataFrame
+    theta: np.ndarray
+    best_epoch: int
+    best_theta: np.ndarray
+    best_loss: float
+
+
 def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: int = 16,
                seed: int = DEFAULT_SEED, shards: int = SHARDS,
-               most_rows: int = MOST_ROWS) -> tuple[DataFrame, np.ndarray]:
-    """Train the ReLU network; returns the per-epoch history and the weights.
+               most_rows: int = MOST_ROWS) -> ReluFit:
+    """Train the ReLU network.  The best epoch has the least validation loss, the
+    earliest of equal ones; without validation games it is the last epoch.
 
     ``rows`` holds ``game_id``, ``scaled``, ``label`` and ``role`` ('fit' or
     'validation').  Every epoch is one Spark job over ``shards`` groups of
@@ -145,6 +156,7 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
     v = np.zeros_like(theta)
     t = 0
     history = []
+    best = None
     for epoch in range(1, epochs + 2):
         train = epoch <= epochs
         res = (sharded.groupBy("shard")
@@ -161,6 +173,9 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
                             sum(r["val_loss_sum"] for r in res) / val_rows if val_rows
                             else float("nan"),
                             relu_net.histogram_auc(vh)))
+            val_loss = history[-1][3]
+            if val_rows and (best is None or val_loss < best[2]):
+                best = (epoch - 1, theta, val_loss)
         if train:
             weights = np.array([r["rows"] for r in res], dtype=float)
             if weights.sum() > 0:
@@ -169,7 +184,8 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
                 m = np.sum([wi * np.array(r["m"]) for wi, r in zip(w, res)], axis=0)
                 v = np.sum([wi * np.array(r["v"]) for wi, r in zip(w, res)], axis=0)
                 t = max(int(r["t"]) for r in res)
-    return spark.createDataFrame(history, HISTORY_SCHEMA), theta
+    return ReluFit(spark.createDataFrame(history, HISTORY_SCHEMA), theta,
+                   *(best or (epochs, theta, float("nan"))))
 
 
 def relu_scorer(theta: np.ndarray):

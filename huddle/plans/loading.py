@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from huddle.plans.output import published
 from huddle.session import run_dir
 from huddle.sources.plays import (PLAY_COLUMNS, PLAY_SCHEMA, current_plays, in_seasons,
-                                  split_valid)
+                                  read_plays_exchange, split_valid, write_plays_exchange)
 from huddle.sources.tables import read_stored, read_table, write_parquet
 
 PLAY_PARTITIONS = ["league_id", "season"]
@@ -82,6 +82,13 @@ def current_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_plays(spark, None, read_table(spark, data_dir, "plays"), f"{out}/plays")
 
 
+def plays_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the current plays over as CSV and return them as read back."""
+    path = f"{run_dir(spark, 'plays_csv')}/plays"
+    write_plays_exchange(current_plays(read_table(spark, data_dir, "plays")), path)
+    return read_plays_exchange(spark, path)
+
+
 def backfill_into(spark: SparkSession, plays: DataFrame, table_path: str,
                   seasons: Iterable[int]) -> DataFrame:
     """Rebuild the chosen seasons of a stored table; other seasons stay as they are.

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.operators import features
-from huddle.plans.loading import ingest_plays_into, store_plays
+from huddle.plans.loading import ingest_plays_into, read_stored_plays, store_plays
 from huddle.plans.serving import predict_from_artifacts, report_from
 from huddle.plans.training import fit_model, feature_table_from, prepare
 from huddle.session import run_dir
@@ -46,7 +46,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def store_current():
         path = f"{out}/current_plays"
         store_plays(current_plays(valid), path)
-        return path, spark.read.parquet(path)
+        return path, read_stored_plays(spark, path)
     current = step("current_plays", store_current)
 
     def build_features():

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,16 +212,53 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                                     .withColumnRenamed("label", "y"))
 
 
+def relu_fit(spark: SparkSession, data_dir: str, out: str,
+             **settings) -> tuple[Prepared, model.ReluFit]:
+    """Train the ReLU/Adam network below ``out``, storing its history and last weights."""
+    prep = prepare(spark, store_feature_table(spark, data_dir, out), out)
+    rows = prep.rows.filter(F.col("split") != "test").withColumnRenamed("split", "role")
+    fitted = model.train_relu(spark, rows, **settings)
+    write_parquet(fitted.history, f"{out}/relu_history")
+    write_parquet(model.weights_table(spark, fitted.theta), f"{out}/relu_weights")
+    return prep, fitted
+
+
+def relu_forecasts(spark: SparkSession, rows: DataFrame, out: str,
+                   weights: str = "relu_weights") -> DataFrame:
+    """Forecast games (``game_id``, ``features``, ``label``) with the network and scaling stored below ``out``."""
+    means, sds = features.scaler_values(spark.read.parquet(f"{out}/scaler"))
+    score = model.relu_scorer(model.weights_from_table(spark.read.parquet(f"{out}/{weights}")))
+    p = score(features.scale(F.col("features"), means, sds))
+    return rows.select("game_id", F.col("label").cast("int").alias("home_win"), p.alias("home_win_prob"))
+
+
 def fit_relu_model(spark: SparkSession, data_dir: str, epochs: int = 50, batch: int = 16,
                    seed: int = model.DEFAULT_SEED, shards: int = model.SHARDS) -> DataFrame:
     """Train the ReLU/Adam network; per-epoch loss and AUC; weights stored."""
     out = run_dir(spark, "fit_relu_model")
-    prep = prepare(spark, store_feature_table(spark, data_dir, out), out)
-    rows = prep.rows.filter(F.col("split") != "test").withColumnRenamed("split", "role")
-    history, theta = model.train_relu(spark, rows, epochs=epochs, batch=batch, seed=seed,
-                                      shards=shards)
-    write_parquet(model.weights_table(spark, theta), f"{out}/relu_weights")
-    return history
+    return relu_fit(spark, data_dir, out, epochs=epochs, batch=batch, seed=seed, shards=shards)[1].history
+
+
+def relu_test_forecasts(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
+    """Forecast every test game with the stored ReLU network; test loss and AUC are stored beside it."""
+    out = run_dir(spark, "relu_test_forecasts")
+    prep, _ = relu_fit(spark, data_dir, out, epochs=epochs)
+    scored = relu_forecasts(spark, prep.rows.filter(F.col("split") == "test"), out).checkpoint(eager=True)
+    write_parquet(metrics.loss_and_auc_by(scored, [], "home_win_prob", "home_win"), f"{out}/test_quality")
+    return scored.withColumn("away_win_prob", 1.0 - F.col("home_win_prob"))
+
+
+def relu_early_stopping(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
+    """Keep the ReLU network of the epoch with the least validation loss; its test loss and AUC."""
+    out = run_dir(spark, "relu_early_stopping")
+    prep, fitted = relu_fit(spark, data_dir, out, epochs=epochs)
+    write_parquet(model.weights_table(spark, fitted.best_theta), f"{out}/best_weights")
+    test = prep.rows.filter(F.col("split") == "test")
+    scored = relu_forecasts(spark, test, out, "best_weights").checkpoint(eager=True)
+    quality = metrics.loss_and_auc_by(scored, [], "home_win_prob", "home_win")
+    return quality.select(F.lit(fitted.best_epoch).cast("int").alias("best_epoch"),
+                          F.lit(fitted.best_loss).alias("val_loss"), F.col("games").alias("n_test"),
+                          F.col("log_loss").alias("test_loss"), F.col("auc").alias("test_auc"))
 
 
 def fit_relu_model_sharded(spark: SparkSession, data_dir: str, shards: int = 4,
@@ -250,7 +286,8 @@ def walk_forward_eval(spark: SparkSession, data_dir: str) -> DataFrame:
         train = ranked.filter(F.col("season") < s)
         test = ranked.filter(F.col("season") == s)
         n_train = train.count()
-        cut = train.select("rank").orderBy("rank").offset(int(n_train * 0.8)).first()
+        places = features.global_rank(train.select("rank"), ["rank"], "place")
+        cut = places.filter(F.col("place") == int(n_train * 0.8) + 1).first()
         cut_rank = cut["rank"] if cut is not None else None
         scaler = features.fit_scaler(spark, train)
         means, sds = features.scaler_values(scaler)
@@ -266,7 +303,3 @@ def walk_forward_eval(spark: SparkSession, data_dir: str) -> DataFrame:
                         None if q["auc"] is None else float(q["auc"])))
     return spark.createDataFrame(results, "season int, n_train bigint, n_test bigint, "
                                           "test_loss double, test_auc double")
-
-
-def relu_weights(table: DataFrame) -> np.ndarray:
-    return model.weights_from_table(table)

@@ -82,6 +82,48 @@ def read_plays_csv(spark: SparkSession, path: str, null_value: str = "NA") -> Da
         for f in PLAY_SCHEMA.fields])
 
 
+MISSING = r"\N"
+CSV_ROWS_PER_FILE = 200_000
+# U+FFFF is no character; the default there is NUL, which texts can hold and would lose.
+EXCHANGE_OPTIONS = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff",
+                    "nullValue": MISSING, "emptyValue": "",
+                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_plays_exchange(plays: DataFrame, path: str) -> None:
+    """Write plays as header CSV that ``read_plays_exchange`` restores exactly.
+
+    Every field is quoted, with quotes inside doubled.  ``MISSING`` marks a missing
+    value; a text that reads like the mark gets one more backslash.  Times carry
+    their offset, so the session's time zone does not matter.  A file with line breaks
+    in its fields is read by one task, so files are kept small.
+    """
+    def text(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        elif isinstance(field.dataType, T.StringType):
+            c = F.regexp_replace(c, r"^(\\+N)\z", r"\\$1")
+        return c.cast("string").alias(field.name)
+
+    (plays.select(*[text(f) for f in PLAY_SCHEMA.fields])
+     .write.mode("errorifexists").options(**EXCHANGE_OPTIONS)
+     .option("quoteAll", True).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path))
+
+
+def read_plays_exchange(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_plays_exchange`` wrote: columns by name, with their declared types."""
+    raw = spark.read.options(**EXCHANGE_OPTIONS).option("multiLine", True).csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = F.regexp_replace(c, r"^\\(\\+N)\z", "$1")
+        return c.cast(field.dataType).alias(field.name)
+
+    return raw.select(*[typed(f) for f in PLAY_SCHEMA.fields])
+
+
 def invalid_reason() -> Column:
     """Why a delivered row is unusable, or NULL for a valid row."""
     checks: list[tuple[Column, str]] = []

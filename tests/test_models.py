@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from huddle.operators import metrics, relu_net
 from huddle.plans import training
+from huddle.session import run_dir
 
 
 def test_relu_history_repeats_with_a_seed_and_learns(spark, sf01):
@@ -35,3 +40,30 @@ def test_win_model_quality_at_larger_scale(spark, data_root):
     r = training.train_win_model(spark, f"{data_root}/sf0.1").first()
     assert r["n_fit"] + r["n_validation"] + r["n_test"] > 1000
     assert r["test_auc"] >= 0.58 and r["test_loss"] < 0.69
+
+
+def test_stored_relu_network_forecasts_as_before_it_was_saved(spark, sf01):
+    out = run_dir(spark, "test_relu")
+    prep, fitted = training.relu_fit(spark, sf01, out, epochs=6)
+    test = prep.rows.filter(F.col("split") == "test")
+    found = {r["game_id"]: r["home_win_prob"] for r in training.relu_forecasts(spark, test, out).collect()}
+    rows = test.collect()
+    assert set(found) == {r["game_id"] for r in rows}
+    before = relu_net.forward(fitted.theta, np.array([r["scaled"] for r in rows]))
+    assert np.allclose([found[r["game_id"]] for r in rows], before, atol=1e-9)
+    losses = {r["epoch"]: r["val_loss"] for r in fitted.history.collect()}
+    assert fitted.best_loss == min(losses.values()) == losses[fitted.best_epoch]
+    validation = prep.rows.filter(F.col("split") == "validation").collect()
+    p = np.clip(relu_net.forward(fitted.best_theta, np.array([r["scaled"] for r in validation])), 1e-7, 1 - 1e-7)
+    y = np.array([r["label"] for r in validation])
+    assert math.isclose(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)), fitted.best_loss, rel_tol=1e-9)
+
+
+def test_overall_auc_equals_the_count_of_pairs(spark):
+    drawn = np.random.default_rng(1)
+    p, y = np.round(drawn.random(400), 2), drawn.integers(0, 2, 400)
+    rows = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "p double, y int")
+    gaps = p[y == 1][:, None] - p[y == 0][None]
+    assert math.isclose(metrics.auc_overall(rows).first()["auc"], np.mean((gaps > 0) + 0.5 * (gaps == 0)))
+    assert metrics.auc_overall(rows.filter("y = 1")).first()["auc"] is None
+    assert metrics.loss_and_auc_by(rows.limit(0), []).count() == 0
