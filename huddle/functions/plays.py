@@ -20,3 +20,11 @@ def turnover() -> Column:
 def success() -> Column:
     """Positive expected points added; a missing EPA is a failure, never NULL."""
     return F.coalesce(F.col("epa") > 0, F.lit(False))
+
+
+def passer() -> Column:
+    """Who threw, as the description names them: what stands between the last bracketed
+    remark and the first ``pass``; NULL where nothing does."""
+    desc = F.col("desc")
+    before = F.when(desc.contains(" pass "), F.substring_index(desc, " pass ", 1))
+    return F.nullif(F.trim(F.substring_index(before, ") ", -1)), F.lit(""))

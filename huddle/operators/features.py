@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from huddle.operators.form import TEAM_FORM_COLUMNS
+from huddle.operators.form import ALLOWED, TEAM_FORM_COLUMNS
 from huddle.operators.games import SUMMARY_COLUMNS
 
 SIDE_FORM = [c for c in TEAM_FORM_COLUMNS
@@ -75,6 +75,21 @@ def game_features(summary: DataFrame, team_form: DataFrame, ratings: DataFrame)
     return wide.select(*base, *difference_columns())
 
 
+# Home-minus-away differences of what the teams' defences allowed, by column of their form.
+DEFENCE_DIFFS = {f"{name.removeprefix('rolling_')}_diff": name for name in ALLOWED.values()}
+
+
+def with_defence(features: DataFrame, defence: DataFrame) -> DataFrame:
+    """The feature table with ``DEFENCE_DIFFS``, NULL where a side has none."""
+    out = features
+    for side in ("home", "away"):
+        out = out.join(defence.select("game_id", F.col("team").alias(f"{side}_team"),
+                                      *[F.col(c).alias(f"{side}_{c}") for c in DEFENCE_DIFFS.values()]),
+                       ["game_id", f"{side}_team"], "left")
+    return out.select(*features.columns, *[(F.col(f"home_{c}") - F.col(f"away_{c}")).alias(name)
+                                           for name, c in DEFENCE_DIFFS.items()])
+
+
 FEATURE_TABLE_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType() if c == "league_id" else
                    T.StringType() if c in ("game_id", "home_team", "away_team") else

@@ -9,10 +9,14 @@ the game's own result never enters its own row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from huddle.session import ship_package
 
 # Measures tracked as form, and the names of their rolling means.
 FORM_MEASURES = {"epa_per_play": "epa", "success_rate": "success", "turnovers": "turnovers"}
@@ -39,46 +43,63 @@ def rest_days(default: int = DEFAULT_REST_DAYS) -> Column:
     return F.coalesce(F.datediff(F.col("game_date"), prev), F.lit(default)).cast("int")
 
 
-def _ewma_fold(history: Column, field: str, span: int) -> Column:
-    """Fold a team's earlier values into the EWMA as it stood before the game.
+def ewma_before(values: Sequence[float | None], first: Sequence[bool], span: int,
+                state: tuple[float | None, int]) -> tuple[list[float | None], tuple[float | None, int]]:
+    """The EWMA as it stood before each value, and the state after the last one.
 
     ``alpha = 2 / (span + 1)``; the first non-NULL value seeds the mean; a
     later value after ``g`` NULL games is blended with ``q = (1 - alpha)^(g+1)``
     as ``(q*m + alpha*x) / (q + alpha)``.  NULL games age the mean but do not
-    move it.  The history is a list of structs, so NULL values keep their
-    place in it.
+    move it.  The state (mean, NULL games since) starts anew where ``first`` is true.
     """
     alpha = 2.0 / (span + 1)
-    start = F.struct(F.lit(None).cast("double").alias("m"), F.lit(0).alias("g"))
-
-    def step(acc: Column, row: Column) -> Column:
-        x = row[field].cast("double")
-        m, g = acc["m"], acc["g"]
-        q = F.pow(F.lit(1.0 - alpha), (g + 1).cast("double"))
-        blended = (q * m + F.lit(alpha) * x) / (q + F.lit(alpha))
-        new_m = F.when(x.isNull(), m).when(m.isNull(), x).otherwise(blended)
-        new_g = F.when(x.isNull() & m.isNotNull(), g + 1).otherwise(F.lit(0))
-        return F.struct(new_m.alias("m"), new_g.alias("g"))
-
-    return F.aggregate(history, start, step, lambda acc: acc["m"])
-
-
-def ewma_columns(measures: Sequence[str] = tuple(FORM_MEASURES),
-                 spans: Sequence[int] = EWMA_SPANS, by: Sequence[str] = TEAM) -> list[Column]:
-    """``ewma_{name}_{span}`` for every measure and span.
-
-    The earlier games are collected once per row (``rowsBetween`` up to the
-    previous game), and every EWMA is a fold over that list.  The cost grows
-    with the square of one team's history, which the calendar bounds (a team
-    plays at most one game per date).
+    mean, gap = state
+    out = []
+    for x, starts in zip(values, first, strict=True):
+        if starts:
+            mean, gap = None, 0
+        out.append(mean)
+        if x is None:
+            gap += 1
+        elif mean is None:
+            mean, gap = float(x), 0
+        else:
+            q = (1.0 - alpha) ** (gap + 1)
+            mean, gap = (q * mean + alpha * x) / (q + alpha), 0
+    return out, (mean, gap)
+
+
+def _team_ordered(games: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All games of a team in one partition, in order, with ``_first`` where its ``by`` starts."""
+    order = ["game_date", "game_id"]
+    rows = games.withColumn("_first", F.row_number().over(team_window(by)) == 1)
+    return rows.sortWithinPartitions(*by, *order)
+
+
+def with_ewma(games: DataFrame, by: Sequence[str] = TEAM, spans: Sequence[int] = EWMA_SPANS) -> DataFrame:
+    """``games`` with ``ewma_{name}_{span}`` for every form measure and span.
+
+    One pass over each team's sorted games keeps only the running means, so the
+    cost is linear in the games.  ``games`` must be partitioned by team.
     """
-    history = F.collect_list(F.struct(*[F.col(m) for m in measures])).over(
-        team_window(by).rowsBetween(Window.unboundedPreceding, -1))
-    cols = []
-    for m in measures:
-        for s in spans:
-            cols.append(_ewma_fold(history, m, s).alias(f"ewma_{FORM_MEASURES.get(m, m)}_{s}"))
-    return cols
+    ship_package(games.sparkSession)
+    pairs = [(m, s, f"ewma_{name}_{s}") for m, name in FORM_MEASURES.items() for s in spans]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict[str, tuple[float | None, int]] = {}
+        for batch in batches:
+            first = batch["_first"].to_pylist()
+            values = {m: batch[m].to_pylist() for m in FORM_MEASURES}
+            columns = []
+            for m, s, name in pairs:
+                out, states[name] = ewma_before(values[m], first, s, states.get(name, (None, 0)))
+                columns.append(pa.array(out, pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
+                                             [*batch.schema.names, *(name for *_, name in pairs)])
+
+    rows = _team_ordered(games, by)
+    schema = T.StructType([*rows.schema.fields, *(T.StructField(name, T.DoubleType()) for *_, name in pairs)])
+    return rows.mapInArrow(run, schema).drop("_first")
 
 
 def rolling_form(games: DataFrame, n: int = 3) -> DataFrame:
@@ -90,7 +111,8 @@ def rolling_form(games: DataFrame, n: int = 3) -> DataFrame:
 
 def ewma_form(games: DataFrame) -> DataFrame:
     """``ewma_{epa,success,turnovers}_{3,7}`` for every team game."""
-    return games.select("league_id", "game_id", "team", *ewma_columns())
+    rows = games.select("league_id", "game_id", "team", "game_date", *FORM_MEASURES)
+    return with_ewma(rows.repartition(*TEAM)).drop("game_date", *FORM_MEASURES)
 
 
 def rest_table(games: DataFrame) -> DataFrame:
@@ -106,16 +128,16 @@ TEAM_FORM_COLUMNS = (["league_id", "game_id", "team", "game_date"]
 
 
 def team_form(games: DataFrame, n: int = 3, by: Sequence[str] = TEAM) -> DataFrame:
-    """Rolling means, EWMAs and rest days in one pass over the team windows.
+    """Rolling means, EWMAs and rest days of every team game, with one shuffle by team.
 
     ``by`` names what the means restart with; rest days never restart.
     """
-    return games.select(
-        "league_id", "game_id", "team", "game_date",
+    restarts = [c for c in by if c not in TEAM]
+    rows = games.repartition(*TEAM).select(
+        "league_id", "game_id", "team", "game_date", *restarts, *FORM_MEASURES,
         *[rolling_mean(m, n, by).alias(f"rolling_{name}") for m, name in FORM_MEASURES.items()],
-        *ewma_columns(by=by), *[c for c in by if c not in TEAM],
-        rest_days().alias("days_since_last"),
-    ).select(*TEAM_FORM_COLUMNS[:3], *[c for c in by if c not in TEAM], *TEAM_FORM_COLUMNS[3:])
+        rest_days().alias("days_since_last"))
+    return with_ewma(rows, by).select(*TEAM_FORM_COLUMNS[:3], *restarts, *TEAM_FORM_COLUMNS[3:])
 
 
 # What a defence allows, by the opponent's statistic.

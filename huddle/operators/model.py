@@ -82,7 +82,7 @@ MOST_ROWS = 4_000_000
 
 def _arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     if len(pdf) == 0:
-        return np.zeros((0, relu_net.LAYERS[0])), np.zeros(0)
+        return np.zeros((0, 0)), np.zeros(0)
     pdf = pdf.sort_values("game_id", kind="mergesort")
     x = np.array(pdf["scaled"].tolist(), dtype=float).reshape(len(pdf), -1)
     y = pdf["label"].to_numpy(dtype=float)
@@ -134,12 +134,12 @@ class ReluFit(NamedTuple):
 
 def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: int = 16,
                seed: int = DEFAULT_SEED, shards: int = SHARDS,
-               most_rows: int = MOST_ROWS) -> ReluFit:
+               most_rows: int = MOST_ROWS, inputs: int = relu_net.INPUTS) -> ReluFit:
     """Train the ReLU network.  The best epoch has the least validation loss, the
     earliest of equal ones; without validation games it is the last epoch.
 
-    ``rows`` holds ``game_id``, ``scaled``, ``label`` and ``role`` ('fit' or
-    'validation').  Every epoch is one Spark job over ``shards`` groups of
+    ``rows`` holds ``game_id``, ``scaled`` (``inputs`` values), ``label`` and
+    ``role`` ('fit' or 'validation').  Every epoch is one Spark job over ``shards`` groups of
     games, which return their parameters for a row-weighted average; AUCs come
     from summed 200-bucket score histograms.  The number of shards does not
     depend on the rows.  ``most_rows`` bounds the rows that training holds in
@@ -151,7 +151,7 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
     data = data.filter(F.pmod(F.xxhash64("game_id", F.lit("share")), F.lit(1 << 20)) < share)
     sharded = data.withColumn("shard", F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int"))
     sharded = sharded.checkpoint(eager=True)
-    theta = relu_net.init_params(seed)
+    theta = relu_net.init_params(seed, inputs)
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     t = 0

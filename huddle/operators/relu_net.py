@@ -1,9 +1,9 @@
 """A small ReLU network trained with Adam, run inside Spark tasks.
 
-The network is 7 -> 64 -> 32 -> 1 with ReLU hidden layers, a sigmoid output
+The network is inputs -> 64 -> 32 -> 1 with ReLU hidden layers, a sigmoid output
 and binary cross-entropy, trained by mini-batch Adam (learning rate 0.001,
 the usual moment decays) from Glorot-uniform weights.  Parameters travel as
-one flat float vector of 2,625 values, small enough to ship with every task.
+one flat float vector (2,625 values for seven inputs), small enough to ship with every task.
 
 Data-parallel training splits the fit rows into fixed hash shards.  In every
 epoch each shard trains from the same starting parameters, and the new
@@ -13,17 +13,17 @@ shard this is ordinary mini-batch training.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
-LAYERS = (7, 64, 32, 1)
+INPUTS = 7
+LATER_LAYERS = (64, 32, 1)
 LEARNING_RATE = 1e-3
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-7
 LOSS_EPS = 1e-7
 
 
-def shapes(layers: Sequence[int] = LAYERS) -> list[tuple[int, ...]]:
+def shapes(inputs: int = INPUTS) -> list[tuple[int, ...]]:
+    layers = (inputs, *LATER_LAYERS)
     out: list[tuple[int, ...]] = []
     for a, b in zip(layers[:-1], layers[1:]):
         out.append((a, b))
@@ -31,15 +31,11 @@ def shapes(layers: Sequence[int] = LAYERS) -> list[tuple[int, ...]]:
     return out
 
 
-def size(layers: Sequence[int] = LAYERS) -> int:
-    return int(sum(np.prod(s) for s in shapes(layers)))
-
-
-def init_params(seed: int, layers: Sequence[int] = LAYERS) -> np.ndarray:
+def init_params(seed: int, inputs: int = INPUTS) -> np.ndarray:
     """Glorot-uniform weights and zero biases, as one flat vector."""
     rng = np.random.default_rng(seed)
     parts = []
-    for s in shapes(layers):
+    for s in shapes(inputs):
         if len(s) == 2:
             limit = np.sqrt(6.0 / (s[0] + s[1]))
             parts.append(rng.uniform(-limit, limit, size=s).ravel())
@@ -48,18 +44,18 @@ def init_params(seed: int, layers: Sequence[int] = LAYERS) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def unpack(theta: np.ndarray, layers: Sequence[int] = LAYERS) -> list[np.ndarray]:
+def unpack(theta: np.ndarray, inputs: int = INPUTS) -> list[np.ndarray]:
     out, at = [], 0
-    for s in shapes(layers):
+    for s in shapes(inputs):
         n = int(np.prod(s))
         out.append(theta[at:at + n].reshape(s))
         at += n
     return out
 
 
-def forward(theta: np.ndarray, x: np.ndarray, layers: Sequence[int] = LAYERS) -> np.ndarray:
+def forward(theta: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Probabilities for the rows of ``x``."""
-    parts = unpack(theta, layers)
+    parts = unpack(theta, x.shape[1])
     h = x
     for i in range(0, len(parts) - 2, 2):
         h = np.maximum(h @ parts[i] + parts[i + 1], 0.0)
@@ -67,10 +63,9 @@ def forward(theta: np.ndarray, x: np.ndarray, layers: Sequence[int] = LAYERS) ->
     return 1.0 / (1.0 + np.exp(-z))
 
 
-def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
-                  layers: Sequence[int] = LAYERS) -> tuple[float, np.ndarray]:
+def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean cross-entropy of a batch and its gradient with respect to theta."""
-    parts = unpack(theta, layers)
+    parts = unpack(theta, x.shape[1])
     acts = [x]
     h = x
     for i in range(0, len(parts) - 2, 2):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from huddle.operators.features import FEATURES
+from huddle.operators.features import FEATURES, features_array
 
 SNAPSHOT_MEANS = {"rolling_epa": "epa", "rolling_success": "success",
                   "rolling_turnovers": "turnovers", "ewma_epa_3": "ewma_epa_3",
@@ -31,6 +31,16 @@ def team_history(features: DataFrame) -> DataFrame:
                            F.inline(F.array(side("home"), side("away"))))
 
 
+def latest_elo(elo: Column) -> Column:
+    """A team's latest Elo; NULL and 0 become the default."""
+    return F.coalesce(F.nullif(elo, F.lit(0.0)), F.lit(DEFAULT_ELO))
+
+
+def latest_rest(rest: Column) -> Column:
+    """A team's latest days of rest; NULL and 0 become the default."""
+    return F.coalesce(F.nullif(rest, F.lit(0)), F.lit(DEFAULT_REST)).cast("int")
+
+
 def team_snapshot(features: DataFrame, n: int = RECENT_GAMES) -> DataFrame:
     """Latest serving state of every team with history.
 
@@ -54,9 +64,7 @@ def team_snapshot(features: DataFrame, n: int = RECENT_GAMES) -> DataFrame:
         F.max(F.when(latest, F.col("days_rest"))).alias("_rest"))
     return out.select(
         "league_id", "team", "games", "last_game_date", *SNAPSHOT_MEANS.values(),
-        F.coalesce(F.nullif(F.col("_elo"), F.lit(0.0)), F.lit(DEFAULT_ELO)).alias("elo"),
-        F.coalesce(F.nullif(F.col("_rest"), F.lit(0)), F.lit(DEFAULT_REST)).cast("int")
-        .alias("rest"))
+        latest_elo(F.col("_elo")).alias("elo"), latest_rest(F.col("_rest")).alias("rest"))
 
 
 def _side_state(snapshot: DataFrame, side: str) -> DataFrame:
@@ -74,7 +82,13 @@ def matchup_inputs(slate: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     j = (slate.join(_side_state(snapshot, "home"), ["league_id", "home_team_abbr"], "left")
          .join(_side_state(snapshot, "away"), ["league_id", "away_team_abbr"], "left"))
+    return j.withColumn("features", served_inputs()) \
+        .withColumn("home_has_history", F.coalesce(F.col("home_has_history"), F.lit(False))) \
+        .withColumn("away_has_history", F.coalesce(F.col("away_has_history"), F.lit(False)))
 
+
+def served_inputs() -> Column:
+    """The model inputs from columns ``home_*`` and ``away_*`` that hold both teams' snapshots."""
     def val(side: str, c: str, default) -> Column:
         return F.when(F.col(f"{side}_has_history").isNull(), F.lit(default)) \
             .otherwise(F.col(f"{side}_{c}"))
@@ -93,6 +107,41 @@ def matchup_inputs(slate: DataFrame, snapshot: DataFrame) -> DataFrame:
                            - F.coalesce(val("away", "ewma_epa_7", 0.0), F.lit(0.0))),
         "rest_diff": val("home", "rest", DEFAULT_REST) - val("away", "rest", DEFAULT_REST),
     }
-    return j.withColumn("features", F.array(*[zero(diffs[c]) for c in FEATURES])) \
-        .withColumn("home_has_history", F.coalesce(F.col("home_has_history"), F.lit(False))) \
-        .withColumn("away_has_history", F.coalesce(F.col("away_has_history"), F.lit(False)))
+    return F.array(*[zero(diffs[c]) for c in FEATURES])
+
+
+def serving_skew(features: DataFrame, n: int = RECENT_GAMES) -> DataFrame:
+    """How far each served input would have been from the trained one, over all games.
+
+    Every game is served as if it were still to come: from snapshots that hold
+    only its teams' earlier games.  One row per input.
+    """
+    trained = features.withColumn("trained", features_array())
+
+    def side(name: str) -> Column:
+        return F.struct(F.lit(name).alias("side"), F.col(f"{name}_team").alias("team"),
+                        *[F.col(f"{name}_{c}").alias(c) for c in [*SNAPSHOT_MEANS, "elo_pre", "days_rest"]])
+
+    history = trained.select("league_id", "game_id", "game_date", "trained",
+                             F.inline(F.array(side("home"), side("away"))))
+    earlier = Window.partitionBy("league_id", "team").orderBy("game_date", "game_id")
+    recent = earlier.rowsBetween(-n, -1)
+    state = F.struct(
+        F.lag(F.lit(True)).over(earlier).alias("has_history"),
+        *[F.avg(c).over(recent).alias(name) for c, name in SNAPSHOT_MEANS.items()],
+        latest_elo(F.lag("elo_pre").over(earlier)).alias("elo"),
+        latest_rest(F.lag("days_rest").over(earlier)).alias("rest"))
+    states = history.select("league_id", "game_id", "trained", "side", state.alias("state"))
+    games = states.groupBy("league_id", "game_id").agg(
+        F.first("trained").alias("trained"),
+        *[F.max(F.when(F.col("side") == s, F.col("state"))).alias(s) for s in ("home", "away")])
+    served = games.select("trained", *[F.col(s)[c].alias(f"{s}_{c}") for s in ("home", "away")
+                                       for c in ["has_history", *SNAPSHOT_MEANS.values(), "elo", "rest"]])
+    diffs = served.select(F.transform(F.arrays_zip(served_inputs().alias("served"), "trained"),
+                                      lambda x: F.abs(x["served"] - x["trained"])).alias("d"))
+    totals = diffs.agg(F.count(F.lit(1)).alias("games"),
+                       *[f(F.col("d")[i]).alias(f"{name}{i}") for i in range(len(FEATURES))
+                         for name, f in (("mean", F.avg), ("max", F.max))])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("games"), F.col(f"mean{i}").alias("mean_abs_diff"),
+                 F.col(f"max{i}").alias("max_abs_diff")) for i, c in enumerate(FEATURES)])))

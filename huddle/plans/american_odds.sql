@@ -1,8 +1,4 @@
 -- Every quoted price in US moneyline text, halves to even.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(price * 1e6 + 0.501) / 1e6 AS price
-) FROM (
 WITH polls AS (
   SELECT DISTINCT * FROM odds_feed
   WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
@@ -33,4 +29,3 @@ SELECT poll_id, odds_game_id, book_pos::INTEGER AS book_pos, m.key AS market,
        WHEN o.price > 1 THEN '-' || CAST(CAST(round_even(100 / (o.price - 1), 0) AS BIGINT) AS VARCHAR)
   END AS us_odds
 FROM outcomes
-) AS result

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
-from huddle.functions.plays import is_play, success
+from huddle.functions.plays import is_play, passer, success
 from huddle.operators import games
 from huddle.plans.games import reg_current_plays
+from huddle.sources.plays import current_plays, regular_season
 from huddle.sources.tables import read_table
 
 
@@ -17,7 +17,6 @@ def _summary_and_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return games.game_summary(reg), reg
 
 
-@published
 def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, home wins, ties, home-win rate, mean margin and points per league season."""
     summary, _ = _summary_and_plays(spark, data_dir)
@@ -49,7 +48,6 @@ def _count(cond: Column) -> Column:
     return F.coalesce(F.sum(cond.cast("long")), F.lit(0).cast("long"))
 
 
-@published
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings (wins, losses, ties, points) and offensive efficiency per team season."""
     summary, reg = _summary_and_plays(spark, data_dir)
@@ -73,7 +71,24 @@ def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("plays"), F.lit(0).cast("long")).alias("plays"))
 
 
-@published
+def passer_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, interceptions, yards and EPA per attempt of every passer, team and season.
+
+    Names are taken from the descriptions before the plays are shuffled, so the
+    long texts stay behind.  Attempts without a name are a row of their own.
+    """
+    plays = read_table(spark, data_dir, "plays").withColumn("passer", passer())
+    carried = ["league_id", "season", "season_type", "posteam", "pass_attempt", "interception",
+               "yards_gained", "epa", "passer"]
+    reg = regular_season(current_plays(plays, carried))
+    passes = reg.filter(F.col("posteam").isNotNull() & (F.col("pass_attempt") == 1))
+    return (passes.groupBy("league_id", "season", F.col("posteam").alias("team"), "passer")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.sum(F.coalesce("interception", F.lit(0)).cast("long")).alias("interceptions"),
+                 F.avg("yards_gained").alias("yards_per_attempt"),
+                 F.avg("epa").alias("epa_per_attempt")))
+
+
 def top_offenses(spark: SparkSession, data_dir: str, top: int = 5,
                  min_plays: int = 100) -> DataFrame:
     """The most efficient offenses of each league season by EPA per play."""
@@ -89,7 +104,6 @@ def top_offenses(spark: SparkSession, data_dir: str, top: int = 5,
                                                       "epa_per_play", "plays")
 
 
-@published
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current result streak and longest winning streak of every team.
 
@@ -129,7 +143,6 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("longest_win"), F.lit(0)).cast("int").alias("longest_win"))
 
 
-@published
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time record of every pair of teams that met (team_a < team_b)."""
     summary, _ = _summary_and_plays(spark, data_dir)

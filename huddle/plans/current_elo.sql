@@ -1,8 +1,4 @@
 -- Each team's rating after its last regular-season game.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(elo * 1e6 + 0.501) / 1e6 AS elo
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -53,4 +49,3 @@ SELECT s.league_id, s.team, count(*)::BIGINT AS games, any_value(r.elo) AS elo,
   max(s.game_date) AS last_game_date
 FROM sides s JOIN ratings r USING (league_id, team)
 GROUP BY s.league_id, s.team
-) AS result

@@ -1,9 +1,4 @@
 -- Log loss and exact AUC (ties half) of the pre-game Elo forecast per league and season.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(log_loss * 1e6 + 0.501) / 1e6 AS log_loss,
-  floor(auc * 1e6 + 0.501) / 1e6 AS auc
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -63,4 +58,3 @@ WITH RECURSIVE reg AS (
   FROM fp GROUP BY league_id, season
 )
 SELECT l.league_id, l.season, l.games, l.log_loss, a.auc FROM loss l JOIN auc a USING (league_id, season)
-) AS result

@@ -1,9 +1,4 @@
 -- Flat one-unit bets where the pre-game Elo forecast beats the first bookmaker's closing price.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(profit * 1e6 + 0.501) / 1e6 AS profit,
-  floor(roi * 1e6 + 0.501) / 1e6 AS roi
-) FROM (
 WITH RECURSIVE polls AS (
   SELECT DISTINCT * FROM odds_feed
   WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
@@ -106,4 +101,3 @@ FROM cand GROUP BY league_id, odds_game_id HAVING count(*) = 1
   FROM bets GROUP BY league_id, season
 )
 SELECT league_id, season, bets, wins, profit, CASE WHEN bets > 0 THEN profit / bets END AS roi FROM per
-) AS result

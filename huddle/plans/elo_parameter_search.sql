@@ -1,8 +1,4 @@
 -- Log loss of the Elo forecast for every (k, home advantage) of the grid; the best is flagged.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(log_loss * 1e6 + 0.501) / 1e6 AS log_loss
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -48,4 +44,3 @@ WITH RECURSIVE reg AS (
 SELECT k, home_adv, games, log_loss,
   row_number() OVER (ORDER BY log_loss, k, home_adv) = 1 AS best
 FROM totals
-) AS result

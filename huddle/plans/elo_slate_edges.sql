@@ -1,11 +1,4 @@
 -- Current Elo forecast of each upcoming game against the market's implied probability.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(home_elo_prob * 1e6 + 0.501) / 1e6 AS home_elo_prob,
-  floor(away_elo_prob * 1e6 + 0.501) / 1e6 AS away_elo_prob,
-  floor(home_edge * 1e6 + 0.501) / 1e6 AS home_edge,
-  floor(away_edge * 1e6 + 0.501) / 1e6 AS away_edge
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -111,4 +104,3 @@ SELECT league_id, odds_game_id, p AS home_elo_prob, 1.0 - p AS away_elo_prob,
   p - CASE WHEN home_decimal_odds > 0 THEN 1.0 / home_decimal_odds END AS home_edge,
   (1.0 - p) - CASE WHEN away_decimal_odds > 0 THEN 1.0 / away_decimal_odds END AS away_edge
 FROM j
-) AS result

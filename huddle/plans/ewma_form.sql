@@ -1,13 +1,4 @@
 -- Lagged EWMA form (spans 3 and 7) of every team game, by a recursive fold per team.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(ewma_epa_3 * 1e6 + 0.501) / 1e6 AS ewma_epa_3,
-  floor(ewma_epa_7 * 1e6 + 0.501) / 1e6 AS ewma_epa_7,
-  floor(ewma_success_3 * 1e6 + 0.501) / 1e6 AS ewma_success_3,
-  floor(ewma_success_7 * 1e6 + 0.501) / 1e6 AS ewma_success_7,
-  floor(ewma_turnovers_3 * 1e6 + 0.501) / 1e6 AS ewma_turnovers_3,
-  floor(ewma_turnovers_7 * 1e6 + 0.501) / 1e6 AS ewma_turnovers_7
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -67,4 +58,3 @@ WITH RECURSIVE reg AS (
 )
 SELECT l.league_id, l.game_id, l.team, e.m_epa_3 AS ewma_epa_3, e.m_epa_7 AS ewma_epa_7, e.m_success_3 AS ewma_success_3, e.m_success_7 AS ewma_success_7, e.m_turnovers_3 AS ewma_turnovers_3, e.m_turnovers_7 AS ewma_turnovers_7
 FROM long_rn l JOIN ew e ON e.league_id = l.league_id AND e.team = l.team AND e.rn = l.rn - 1
-) AS result

@@ -1,9 +1,4 @@
 -- First bookmaker's first-market prices per poll and game, exact name match.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(home_decimal_odds * 1e6 + 0.501) / 1e6 AS home_decimal_odds,
-  floor(away_decimal_odds * 1e6 + 0.501) / 1e6 AS away_decimal_odds
-) FROM (
 WITH polls AS (
   SELECT DISTINCT * FROM odds_feed
   WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
@@ -25,4 +20,3 @@ SELECT poll_id, league_id, odds_game_id, commence_time, home_team, away_team,
   list_filter(bookmakers[1].markets[1].outcomes, lambda o: o.name = home_team)[1].price AS home_decimal_odds,
   list_filter(bookmakers[1].markets[1].outcomes, lambda o: o.name = away_team)[1].price AS away_decimal_odds
 FROM firsts
-) AS result

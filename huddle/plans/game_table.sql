@@ -1,13 +1,4 @@
 -- Regular-season games with both sides' statistics.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(home_epa_per_play * 1e6 + 0.501) / 1e6 AS home_epa_per_play,
-  floor(home_yards_per_play * 1e6 + 0.501) / 1e6 AS home_yards_per_play,
-  floor(home_success_rate * 1e6 + 0.501) / 1e6 AS home_success_rate,
-  floor(away_epa_per_play * 1e6 + 0.501) / 1e6 AS away_epa_per_play,
-  floor(away_yards_per_play * 1e6 + 0.501) / 1e6 AS away_yards_per_play,
-  floor(away_success_rate * 1e6 + 0.501) / 1e6 AS away_success_rate
-) FROM (
 WITH reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -49,4 +40,3 @@ WITH reg AS (
   LEFT JOIN stats a ON a.game_id = s.game_id AND a.team = s.away_team
 )
 SELECT * FROM wide
-) AS result

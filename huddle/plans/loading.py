@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
 from huddle.session import run_dir
 from huddle.sources.plays import (PLAY_COLUMNS, PLAY_SCHEMA, current_plays, in_seasons,
                                   read_plays_exchange, split_valid, write_plays_exchange)
@@ -112,7 +111,6 @@ def backfill_seasons(spark: SparkSession, data_dir: str,
     return backfill_into(spark, plays, table, seasons)
 
 
-@published
 def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current plays per season, all leagues and season types."""
     plays = current_plays(read_table(spark, data_dir, "plays"),
@@ -120,7 +118,6 @@ def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.groupBy("season").agg(F.count(F.lit(1)).alias("plays"))
 
 
-@published
 def play_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league: repeats, corrections, missing fields and inconsistent scores.
 
@@ -164,7 +161,6 @@ def play_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_AFTER_DAYS = 3
 
 
-@published
 def late_arrivals(spark: SparkSession, data_dir: str,
                   late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Games whose rows kept landing at least ``late_after_days`` after game day."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
 from huddle.functions.odds import american_odds as us_odds
 from huddle.functions.odds import implied_probability as implied
 from huddle.functions.odds import percent_text
@@ -24,28 +23,24 @@ def elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.game_elements(odds.valid_polls(_feed(spark, data_dir)))
 
 
-@published
 def odds_poll_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every distinct poll; unusable polls are written to quarantine."""
-    checked = odds.validate_polls(_feed(spark, data_dir)).cache()
+    checked = odds.validate_polls(_feed(spark, data_dir)).checkpoint(eager=True)
     write_parquet(checked.filter(F.col("status") != "ok"),
                   f"{run_dir(spark, 'odds_poll_validation')}/quarantine")
     return checked.select("poll_id", "league_id", "polled_at", "status", "games")
 
 
-@published
 def odds_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long row per quoted outcome of the valid polls."""
     return odds.odds_quotes(elements(spark, data_dir))
 
 
-@published
 def flatten_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per poll and game with the first bookmaker's first-market prices."""
     return odds.flatten_odds(elements(spark, data_dir)).drop("polled_at")
 
 
-@published
 def resolve_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full team names of the feed mapped to codes of the poll's league."""
     flat = odds.flatten_odds(elements(spark, data_dir))
@@ -54,7 +49,6 @@ def resolve_teams(spark: SparkSession, data_dir: str) -> DataFrame:
                            "home_team_abbr", "away_team_abbr")
 
 
-@published
 def implied_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied probabilities of the first bookmaker's prices per poll and game."""
     flat = odds.flatten_odds(elements(spark, data_dir))
@@ -63,16 +57,14 @@ def implied_probability(spark: SparkSession, data_dir: str) -> DataFrame:
                        implied("away_decimal_odds").alias("away_implied_prob"))
 
 
-@published
 def percent_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied probabilities as one-decimal percentage text."""
-    probs = implied_probability.unrounded(spark, data_dir)
+    probs = implied_probability(spark, data_dir)
     return probs.select("poll_id", "odds_game_id",
                         percent_text("home_implied_prob").alias("home_pct"),
                         percent_text("away_implied_prob").alias("away_pct"))
 
 
-@published
 def american_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quoted price in US moneyline notation."""
     quotes = odds.odds_quotes(elements(spark, data_dir))
@@ -93,7 +85,6 @@ def closing_prices(prices: DataFrame) -> DataFrame:
         ["league_id", "odds_game_id", "bookmaker"])
 
 
-@published
 def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bookmaker's last quote before kickoff for every game."""
     return closing_prices(book_prices(spark, data_dir)).select(
@@ -101,7 +92,6 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "home_price", "away_price", "polled_at")
 
 
-@published
 def bookmaker_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overround of each bookmaker's quote: implied probabilities minus one."""
     prices = book_prices(spark, data_dir)
@@ -120,13 +110,11 @@ def consensus(closing: DataFrame) -> DataFrame:
                  F.max(F.when(positive, F.col("home_price"))).alias("max_home_price")))
 
 
-@published
 def consensus_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean closing implied home probability over bookmakers per game."""
     return consensus(closing_prices(book_prices(spark, data_dir)))
 
 
-@published
 def odds_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each bookmaker's home price moved from first to last pre-kickoff quote."""
     prices = book_prices(spark, data_dir).filter(
@@ -170,16 +158,14 @@ def link_games(odds_games_df: DataFrame, summary: DataFrame) -> DataFrame:
                                                "commence_time")
 
 
-@published
 def odds_game_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds-feed games linked to the played regular-season games."""
-    return link_games(odds_games(spark, data_dir), game_summary.unrounded(spark, data_dir))
+    return link_games(odds_games(spark, data_dir), game_summary(spark, data_dir))
 
 
-@published
 def market_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and AUC of the closing consensus per league and season."""
-    summary = game_summary.unrounded(spark, data_dir)
+    summary = game_summary(spark, data_dir)
     link = link_games(odds_games(spark, data_dir), summary)
     cons = consensus(closing_prices(book_prices(spark, data_dir)))
     rows = (cons.filter(F.col("consensus_home_prob").isNotNull())
@@ -190,23 +176,26 @@ def market_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.loss_and_auc_by(rows, ["league_id", "season"])
 
 
-@published
-def elo_edge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat one-unit bets wherever the pre-game Elo forecast beats the first
-    bookmaker's closing implied probability."""
-    history = elo_history(spark, data_dir)
-    summary = history.select("league_id", "game_id", "season", "home_team", "away_team",
-                             "game_date")
-    summary_scores = game_summary.unrounded(spark, data_dir).select("game_id", "home_score", "away_score")
-    link = link_games(odds_games(spark, data_dir), summary)
+def linked_closing_prices(spark: SparkSession, data_dir: str, summary: DataFrame) -> DataFrame:
+    """The first bookmaker's last prices before kickoff for the games of ``summary`` in the odds feed."""
     flat = odds.flatten_odds(elements(spark, data_dir))
     closing = odds.latest_by(
         flat.filter(F.col("polled_at") < F.col("commence_time")).select(
             "league_id", "odds_game_id", "poll_id", "polled_at", "home_decimal_odds",
             "away_decimal_odds"),
         ["league_id", "odds_game_id"])
+    return link_games(odds_games(spark, data_dir), summary).join(closing, ["league_id", "odds_game_id"])
+
+
+def elo_edge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat one-unit bets wherever the pre-game Elo forecast beats the first
+    bookmaker's closing implied probability."""
+    history = elo_history(spark, data_dir)
+    summary = history.select("league_id", "game_id", "season", "home_team", "away_team",
+                             "game_date")
+    summary_scores = game_summary(spark, data_dir).select("game_id", "home_score", "away_score")
     p = elo.elo_probability()
-    games_ = (link.join(closing, ["league_id", "odds_game_id"])
+    games_ = (linked_closing_prices(spark, data_dir, summary)
               .join(history.select("game_id", "season", p.alias("p")), "game_id")
               .join(summary_scores, "game_id"))
     hp, ap = F.col("home_decimal_odds"), F.col("away_decimal_odds")

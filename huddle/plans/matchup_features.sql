@@ -1,8 +1,4 @@
 -- Seven model inputs per upcoming game from both teams' snapshots, training defaults otherwise.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  list_transform(features, lambda x: floor(x * 1e6 + 0.501) / 1e6) AS features
-) FROM (
 WITH RECURSIVE reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -194,4 +190,3 @@ SELECT league_id, odds_game_id,
    coalesce(h3 - a3, 0.0), coalesce(h7 - a7, 0.0), coalesce(CAST(h_rest - a_rest AS DOUBLE), 0.0)] AS features,
   home_has_history, away_has_history
 FROM joined
-) AS result

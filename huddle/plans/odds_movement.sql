@@ -1,10 +1,4 @@
 -- First to last pre-kickoff home price per bookmaker quoted at least twice.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(opening_price * 1e6 + 0.501) / 1e6 AS opening_price,
-  floor(closing_price * 1e6 + 0.501) / 1e6 AS closing_price,
-  floor(move * 1e6 + 0.501) / 1e6 AS move
-) FROM (
 WITH polls AS (
   SELECT DISTINCT * FROM odds_feed
   WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
@@ -41,4 +35,3 @@ SELECT league_id, odds_game_id, bookmaker, count(DISTINCT poll_id)::BIGINT AS po
   arg_max(home_price, (polled_at, poll_id)) AS closing_price,
   1.0 / arg_max(home_price, (polled_at, poll_id)) - 1.0 / arg_min(home_price, (polled_at, -poll_id)) AS move
 FROM pre GROUP BY league_id, odds_game_id, bookmaker HAVING count(DISTINCT poll_id) >= 2
-) AS result

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
 from huddle.operators import elo, metrics
 from huddle.plans.games import elo_history, game_summary
 from huddle.session import run_dir
@@ -21,7 +20,6 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
                        elo.elo_probability().alias("p"), F.col("home_win").alias("y"))
 
 
-@published
 def elo_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and exact AUC of the pre-game Elo forecast per league and season."""
     return metrics.loss_and_auc_by(_forecasts(spark, data_dir), ["league_id", "season"])
@@ -30,7 +28,7 @@ def elo_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Elo ratings moved further by clear wins, and score them as ``elo_backtest`` does."""
     path = f"{run_dir(spark, 'elo_margin_ratings')}/ratings"
-    games = game_summary.unrounded(spark, data_dir)
+    games = game_summary(spark, data_dir)
     write_parquet(elo.elo_history(games, by_margin=True), path)
     hist = spark.read.parquet(path)
     rows = hist.select("league_id", "season", "game_id", elo.elo_probability().alias("p"),
@@ -38,26 +36,23 @@ def elo_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.loss_and_auc_by(rows, ["league_id", "season"])
 
 
-@published
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the Elo forecast per league from 200 fixed thresholds."""
     return metrics.binned_auc_by(_forecasts(spark, data_dir), ["league_id"])
 
 
-@published
 def elo_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted versus observed home-win rate in ten bins, all leagues."""
     return metrics.calibration_bins(_forecasts(spark, data_dir))
 
 
-@published
 def elo_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss for every (k, home advantage) of the grid; the best is flagged.
 
     The grid runs in one ordered pass per league; per-league sums are then
     added up.  The final ranking is over the 36 grid rows only.
     """
-    per_league = elo.elo_grid_losses(game_summary.unrounded(spark, data_dir), GRID_K, GRID_HOME_ADV)
+    per_league = elo.elo_grid_losses(game_summary(spark, data_dir), GRID_K, GRID_HOME_ADV)
     grid = (per_league.groupBy("k", "home_adv")
             .agg(F.sum("games").alias("games"), F.sum("loss_sum").alias("loss_sum"))
             .withColumn("log_loss", F.col("loss_sum") / F.col("games")))
@@ -66,7 +61,6 @@ def elo_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.row_number().over(order) == 1).alias("best"))
 
 
-@published
 def power_rankings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top teams of each league by current Elo (ties by team code)."""
     ratings = elo.current_elo(elo_history(spark, data_dir))
@@ -75,7 +69,6 @@ def power_rankings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     return ranked.filter(F.col("rank") <= top).select("league_id", "rank", "team", "elo", "games")
 
 
-@published
 def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pre-game Elo of each team's opponents, and its own, per season."""
     rows = elo.team_elo_rows(elo_history(spark, data_dir))

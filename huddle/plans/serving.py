@@ -7,13 +7,12 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
 from huddle.functions.odds import american_odds, edge, edge_class, implied_probability, percent_text
 from huddle.operators import elo, features, serving
 from huddle.operators.model import mlp_probability
 from huddle.plans.games import elo_history
 from huddle.plans.market import elements
-from huddle.plans.training import fit_and_save, store_feature_table
+from huddle.plans.training import feature_table, fit_and_save, store_feature_table
 from huddle.session import run_dir
 from huddle.sources import odds
 from huddle.sources.plays import current_plays
@@ -47,7 +46,6 @@ def slate_from(flat: DataFrame, last: DataFrame, teams: DataFrame) -> DataFrame:
     return odds.resolve_teams(latest, teams).select(*SLATE_COLUMNS)
 
 
-@published
 def upcoming_slate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games still to be played with their freshest prices and team codes."""
     flat = odds.flatten_odds(elements(spark, data_dir))
@@ -55,7 +53,6 @@ def upcoming_slate(spark: SparkSession, data_dir: str) -> DataFrame:
                       read_table(spark, data_dir, "teams"))
 
 
-@published
 def team_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest serving state of every team."""
     feats = store_feature_table(spark, data_dir, run_dir(spark, "team_snapshot"))
@@ -65,7 +62,7 @@ def team_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def _matchups(spark: SparkSession, data_dir: str, feats: DataFrame,
               current: DataFrame | None = None) -> DataFrame:
     if current is None:
-        slate = upcoming_slate.unrounded(spark, data_dir)
+        slate = upcoming_slate(spark, data_dir)
     else:
         slate = slate_from(odds.flatten_odds(elements(spark, data_dir)),
                            last_played(current, already_current=True),
@@ -73,7 +70,6 @@ def _matchups(spark: SparkSession, data_dir: str, feats: DataFrame,
     return serving.matchup_inputs(slate, serving.team_snapshot(feats))
 
 
-@published
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven model inputs of every upcoming game."""
     feats = store_feature_table(spark, data_dir, run_dir(spark, "matchup_features"))
@@ -81,6 +77,11 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "league_id", "odds_game_id", "features", "home_has_history", "away_has_history")
 
 
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far inputs at prediction time are from trained ones, replayed over all played games."""
+    return serving.serving_skew(feature_table(spark, data_dir))
+
+
 PREDICTION_COLUMNS = ["league_id", "odds_game_id", "commence_time", "home_team", "away_team",
                       "home_team_abbr", "away_team_abbr", "home_decimal_odds",
                       "away_decimal_odds", "home_win_prob", "away_win_prob",
@@ -164,11 +165,10 @@ def predicted_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners_from(predict_matchups(spark, data_dir))
 
 
-@published
 def elo_slate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge of the current Elo forecast over the market for each upcoming game."""
     ratings = elo.current_elo(elo_history(spark, data_dir))
-    slate = upcoming_slate.unrounded(spark, data_dir)
+    slate = upcoming_slate(spark, data_dir)
     home = ratings.select("league_id", F.col("team").alias("home_team_abbr"),
                           F.col("elo").alias("_h"))
     away = ratings.select("league_id", F.col("team").alias("away_team_abbr"),

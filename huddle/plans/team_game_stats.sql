@@ -1,10 +1,4 @@
 -- Offensive statistics per team and regular-season game.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(epa_per_play * 1e6 + 0.501) / 1e6 AS epa_per_play,
-  floor(yards_per_play * 1e6 + 0.501) / 1e6 AS yards_per_play,
-  floor(success_rate * 1e6 + 0.501) / 1e6 AS success_rate
-) FROM (
 WITH reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -21,4 +15,3 @@ WITH reg AS (
   FROM reg WHERE posteam IS NOT NULL GROUP BY league_id, game_id, posteam
 )
 SELECT * FROM stats
-) AS result

@@ -1,9 +1,4 @@
 -- Standings and offensive efficiency per team season.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(epa_per_play * 1e6 + 0.501) / 1e6 AS epa_per_play,
-  floor(success_rate * 1e6 + 0.501) / 1e6 AS success_rate
-) FROM (
 WITH reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -42,4 +37,3 @@ WITH reg AS (
 )
 SELECT s.*, o.epa_per_play, o.success_rate, coalesce(o.plays, 0)::BIGINT AS plays
 FROM standings s LEFT JOIN offence o USING (league_id, season, team)
-) AS result

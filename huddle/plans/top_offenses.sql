@@ -1,8 +1,4 @@
 -- Five best offenses per league season by EPA per play (at least 100 plays with EPA).
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(epa_per_play * 1e6 + 0.501) / 1e6 AS epa_per_play
-) FROM (
 WITH reg AS (
   SELECT * FROM plays
   QUALIFY row_number() OVER (PARTITION BY game_id, play_id ORDER BY ingested_at DESC) = 1
@@ -16,4 +12,3 @@ WITH reg AS (
 SELECT league_id, season, rank::INTEGER AS rank, team, epa_per_play, plays FROM (
   SELECT *, row_number() OVER (PARTITION BY league_id, season ORDER BY epa_per_play DESC, team) AS rank
   FROM teams) WHERE rank <= 5
-) AS result

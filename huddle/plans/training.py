@@ -7,15 +7,17 @@ and the lineage of the training steps starts at a stored table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.plans.output import published
+from huddle.functions.odds import implied_probability
 from huddle.operators import elo, features, form, games, metrics, model
 from huddle.plans.games import reg_current_plays
+from huddle.plans.market import linked_closing_prices
 from huddle.session import run_dir
 from huddle.sources.tables import read_stored, write_parquet
 
@@ -33,7 +35,11 @@ def feature_table_from(reg: DataFrame) -> DataFrame:
     form windows and the Elo fold all start from that small stored table and
     a lost executor never sends the job back to the plays.
     """
-    rollup = games.game_rollup(reg).checkpoint(eager=True)
+    return feature_table_of(games.game_rollup(reg).checkpoint(eager=True))
+
+
+def feature_table_of(rollup: DataFrame) -> DataFrame:
+    """The feature table from the per-game rollup of the plays."""
     summary = games.summary_from_rollup(rollup)
     table = games.game_table(summary, games.stats_from_rollup(rollup))
     team_form = form.team_form(games.team_games(table))
@@ -48,13 +54,11 @@ def store_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return read_stored(spark, path, features.FEATURE_TABLE_SCHEMA)
 
 
-@published
 def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the training feature table."""
     return store_feature_table(spark, data_dir, run_dir(spark, "game_features"))
 
 
-@published
 def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the team form table."""
     reg = reg_current_plays(spark, data_dir)
@@ -83,20 +87,18 @@ def defensive_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, then read it back with the declared schema."""
-    stored = game_features.unrounded(spark, data_dir)
+    stored = game_features(spark, data_dir)
     return stored.select("game_id", "game_date", "home_win")
 
 
-@published
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven model inputs (NULL as 0) and the label per game."""
-    return features.feature_matrix(game_features.unrounded(spark, data_dir))
+    return features.feature_matrix(game_features(spark, data_dir))
 
 
-@published
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit / validation / test assignment by time."""
-    return features.time_split(game_features.unrounded(spark, data_dir))
+    return features.time_split(game_features(spark, data_dir))
 
 
 @dataclass
@@ -109,7 +111,8 @@ class Prepared:
     out_dir: str
 
 
-def prepare(spark: SparkSession, feats: DataFrame, out_dir: str) -> Prepared:
+def prepare(spark: SparkSession, feats: DataFrame, out_dir: str,
+            columns: Sequence[str] = features.FEATURES) -> Prepared:
     """Split by time, fit the scaler on the training games, scale every game.
 
     The scaler statistics are stored as a table for serving.  The scaled rows
@@ -117,10 +120,10 @@ def prepare(spark: SparkSession, feats: DataFrame, out_dir: str) -> Prepared:
     """
     split = features.time_split(feats)
     matrix = (feats.select("game_id", "game_date", "season",
-                           features.features_array().alias("features"),
+                           features.features_array(columns).alias("features"),
                            F.col("home_win").alias("label"))
               .join(split.select("game_id", "split"), "game_id"))
-    scaler = features.fit_scaler(spark, matrix.filter(F.col("split") != "test"))
+    scaler = features.fit_scaler(spark, matrix.filter(F.col("split") != "test"), columns)
     write_parquet(scaler, f"{out_dir}/scaler")
     means, sds = features.scaler_values(scaler)
     rows = matrix.withColumn("scaled", features.scale(F.col("features"), means, sds))
@@ -128,7 +131,6 @@ def prepare(spark: SparkSession, feats: DataFrame, out_dir: str) -> Prepared:
     return Prepared(rows, scaler, means, sds, out_dir)
 
 
-@published
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored inputs with training-only statistics; the statistics are stored."""
     out = run_dir(spark, "standardize_features")
@@ -212,15 +214,18 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                                     .withColumnRenamed("label", "y"))
 
 
-def relu_fit(spark: SparkSession, data_dir: str, out: str,
-             **settings) -> tuple[Prepared, model.ReluFit]:
-    """Train the ReLU/Adam network below ``out``, storing its history and last weights."""
-    prep = prepare(spark, store_feature_table(spark, data_dir, out), out)
+def prepared(spark: SparkSession, data_dir: str, out: str) -> Prepared:
+    """Store the feature table below ``out``, split and scaled."""
+    return prepare(spark, store_feature_table(spark, data_dir, out), out)
+
+
+def relu_fit(spark: SparkSession, prep: Prepared, **settings) -> model.ReluFit:
+    """Train the ReLU/Adam network, storing its history and last weights beside the scaler."""
     rows = prep.rows.filter(F.col("split") != "test").withColumnRenamed("split", "role")
-    fitted = model.train_relu(spark, rows, **settings)
-    write_parquet(fitted.history, f"{out}/relu_history")
-    write_parquet(model.weights_table(spark, fitted.theta), f"{out}/relu_weights")
-    return prep, fitted
+    fitted = model.train_relu(spark, rows, inputs=len(prep.means), **settings)
+    write_parquet(fitted.history, f"{prep.out_dir}/relu_history")
+    write_parquet(model.weights_table(spark, fitted.theta), f"{prep.out_dir}/relu_weights")
+    return fitted
 
 
 def relu_forecasts(spark: SparkSession, rows: DataFrame, out: str,
@@ -236,31 +241,66 @@ def fit_relu_model(spark: SparkSession, data_dir: str, epochs: int = 50, batch:
                    seed: int = model.DEFAULT_SEED, shards: int = model.SHARDS) -> DataFrame:
     """Train the ReLU/Adam network; per-epoch loss and AUC; weights stored."""
     out = run_dir(spark, "fit_relu_model")
-    return relu_fit(spark, data_dir, out, epochs=epochs, batch=batch, seed=seed, shards=shards)[1].history
+    prep = prepared(spark, data_dir, out)
+    return relu_fit(spark, prep, epochs=epochs, batch=batch, seed=seed, shards=shards).history
 
 
 def relu_test_forecasts(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
     """Forecast every test game with the stored ReLU network; test loss and AUC are stored beside it."""
     out = run_dir(spark, "relu_test_forecasts")
-    prep, _ = relu_fit(spark, data_dir, out, epochs=epochs)
+    prep = prepared(spark, data_dir, out)
+    relu_fit(spark, prep, epochs=epochs)
     scored = relu_forecasts(spark, prep.rows.filter(F.col("split") == "test"), out).checkpoint(eager=True)
     write_parquet(metrics.loss_and_auc_by(scored, [], "home_win_prob", "home_win"), f"{out}/test_quality")
     return scored.withColumn("away_win_prob", 1.0 - F.col("home_win_prob"))
 
 
-def relu_early_stopping(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
-    """Keep the ReLU network of the epoch with the least validation loss; its test loss and AUC."""
-    out = run_dir(spark, "relu_early_stopping")
-    prep, fitted = relu_fit(spark, data_dir, out, epochs=epochs)
-    write_parquet(model.weights_table(spark, fitted.best_theta), f"{out}/best_weights")
+def best_relu_quality(spark: SparkSession, prep: Prepared, epochs: int = 50) -> DataFrame:
+    """Train and keep the network of the epoch with the least validation loss; score all test games.
+
+    One row with the epoch, its validation loss and the test loss and AUC.
+    """
+    fitted = relu_fit(spark, prep, epochs=epochs)
+    write_parquet(model.weights_table(spark, fitted.best_theta), f"{prep.out_dir}/best_weights")
     test = prep.rows.filter(F.col("split") == "test")
-    scored = relu_forecasts(spark, test, out, "best_weights").checkpoint(eager=True)
+    scored = relu_forecasts(spark, test, prep.out_dir, "best_weights").checkpoint(eager=True)
     quality = metrics.loss_and_auc_by(scored, [], "home_win_prob", "home_win")
     return quality.select(F.lit(fitted.best_epoch).cast("int").alias("best_epoch"),
                           F.lit(fitted.best_loss).alias("val_loss"), F.col("games").alias("n_test"),
                           F.col("log_loss").alias("test_loss"), F.col("auc").alias("test_auc"))
 
 
+def relu_early_stopping(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
+    """Keep the ReLU network of the epoch with the least validation loss; its test loss and AUC."""
+    return best_relu_quality(spark, prepared(spark, data_dir, run_dir(spark, "relu_early_stopping")), epochs)
+
+
+def full_input_model(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
+    """Whether defence and betting odds improve the win model: one row per set of inputs."""
+    out = run_dir(spark, "full_input_model")
+    rollup = games.game_rollup(reg_current_plays(spark, data_dir)).checkpoint(eager=True)
+    summary = games.summary_from_rollup(rollup)
+    defence = form.defensive_form(games.game_table(summary, games.stats_from_rollup(rollup)))
+    wide = features.with_defence(feature_table_of(rollup), defence)
+    prices = linked_closing_prices(spark, data_dir, summary).select(
+        "game_id", implied_probability("home_decimal_odds").alias("home_implied_prob"),
+        implied_probability("away_decimal_odds").alias("away_implied_prob"))
+    implied = F.col("home_implied_prob") - F.col("away_implied_prob")
+    write_parquet(wide.join(prices, "game_id", "left").withColumn("implied_diff", implied), f"{out}/features")
+    stored = spark.read.parquet(f"{out}/features")
+    results = None
+    for name, columns in {"base": features.FEATURES,
+                          "full": [*features.FEATURES, *features.DEFENCE_DIFFS, "implied_diff"]}.items():
+        prep = prepare(spark, stored, f"{out}/{name}", columns)
+        priced = (prep.rows.filter(F.col("split") == "test")
+                  .join(stored.filter(F.col("implied_diff").isNotNull()), "game_id", "left_semi").count())
+        row = best_relu_quality(spark, prep, epochs).select(
+            F.lit(name).alias("input_set"), F.lit(len(columns)).alias("inputs"), "n_test",
+            F.lit(priced).cast("long").alias("priced_test"), "test_loss", "test_auc")
+        results = row if results is None else results.unionByName(row)
+    return results
+
+
 def fit_relu_model_sharded(spark: SparkSession, data_dir: str, shards: int = 4,
                            epochs: int = 50) -> DataFrame:
     """The same network trained over ``shards`` row shards with per-epoch averaging."""

@@ -1,9 +1,4 @@
 -- Games kicking off two or more days after the league's last played date, freshest poll each.
--- Doubles are published at six decimals, rounded half up.
-SELECT * REPLACE (
-  floor(home_decimal_odds * 1e6 + 0.501) / 1e6 AS home_decimal_odds,
-  floor(away_decimal_odds * 1e6 + 0.501) / 1e6 AS away_decimal_odds
-) FROM (
 WITH polls AS (
   SELECT DISTINCT * FROM odds_feed
   WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'
@@ -45,4 +40,3 @@ SELECT s.league_id, s.odds_game_id, s.commence_time, s.home_team, s.away_team,
 FROM slate s
 LEFT JOIN codes h ON h.league_id = s.league_id AND h.full_name = s.home_team
 LEFT JOIN codes a ON a.league_id = s.league_id AND a.full_name = s.away_team
-) AS result

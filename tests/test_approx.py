@@ -81,7 +81,7 @@ def test_empty_slate_writes_an_empty_predictions_table(spark, sf01):
     from pyspark.ml.classification import MultilayerPerceptronClassificationModel
     prep, _ = training.fit_and_save(spark, sf01, "empty_slate_test")
     model = MultilayerPerceptronClassificationModel.load(f"{prep.out_dir}/model")
-    slate = serving.upcoming_slate.unrounded(spark, sf01).limit(0)
+    slate = serving.upcoming_slate(spark, sf01).limit(0)
     snapshot = spark.createDataFrame([], "league_id bigint, team string, games bigint, "
                                          "last_game_date date, epa double, success double, "
                                          "turnovers double, ewma_epa_3 double, "

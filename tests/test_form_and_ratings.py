@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
-from huddle.operators import elo, form, games
+from huddle.functions.plays import passer
+from huddle.operators import elo, form, games, serving
+from huddle.plans.training import feature_table_from
 from huddle.sources.plays import current_plays
-from tests.builders import season_of_plays
+from tests.builders import plays_frame, season_of_plays
 
 DAY = dt.date(2023, 9, 1)
 
@@ -52,3 +54,42 @@ def test_plays_are_shuffled_once(spark):
     plays = current_plays(season_of_plays(spark))
     plan = games.team_game_stats(plays)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ewma_state_carries_over_between_batches():
+    values = [1.0, 2.0, None, 4.0, 8.0, 3.0, None]
+    first = [True, False, False, False, False, True, False]
+    whole, end = form.ewma_before(values, first, 3, (None, 0))
+    assert whole == [None, 1.0, 1.5, 1.5, pytest.approx(3.166667), None, 3.0]
+    for cut in range(len(values)):
+        head, state = form.ewma_before(values[:cut], first[:cut], 3, (None, 0))
+        tail, last = form.ewma_before(values[cut:], first[cut:], 3, state)
+        assert head + tail == whole and last == end
+
+
+def test_passer_is_read_from_the_description(spark):
+    cases = {  # made-up play descriptions
+        "(05:10) (Shotgun) 12-A.Poe pass short left to 7-B.Lee for 9 yards.": "12-A.Poe",
+        "12-A.Poe pass to 7-B.Lee, then pass back": "12-A.Poe",
+        "(05:10)  pass incomplete": None,
+        "12-A.Poe Pass short": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(cases)], "i int, desc string")
+    found = rows.select("i", passer().alias("passer")).orderBy("i").collect()
+    assert [r.passer for r in found] == list(cases.values())
+
+
+def test_served_inputs_lack_only_the_latest_game(spark):
+    def game(name, day):
+        return [dict(game_id=name, play_id=i, game_date=DAY + dt.timedelta(days=day), home_team="A", away_team="B",
+                     posteam=team, play_type="run", epa=epa, home_score=20, away_score=10)
+                for i, (team, epa) in enumerate((("A", 0.5), ("B", -0.5)))]
+
+    one = serving.serving_skew(feature_table_from(plays_frame(spark, game("g1", 0)))).collect()
+    assert len(one) == 7 and {(r.games, r.mean_abs_diff, r.max_abs_diff) for r in one} == {(1, 0.0, 0.0)}
+    two = serving.serving_skew(feature_table_from(plays_frame(spark, game("g1", 0) + game("g2", 7))))
+    found = {r.feature: r for r in two.collect()}
+    assert found["elo_diff"].max_abs_diff == pytest.approx(16.30135, abs=1e-5)
+    assert found["epa_diff"].max_abs_diff == pytest.approx(1.0)
+    assert found["rest_diff"].max_abs_diff == 0.0

@@ -44,7 +44,8 @@ def test_win_model_quality_at_larger_scale(spark, data_root):
 
 def test_stored_relu_network_forecasts_as_before_it_was_saved(spark, sf01):
     out = run_dir(spark, "test_relu")
-    prep, fitted = training.relu_fit(spark, sf01, out, epochs=6)
+    prep = training.prepared(spark, sf01, out)
+    fitted = training.relu_fit(spark, prep, epochs=6)
     test = prep.rows.filter(F.col("split") == "test")
     found = {r["game_id"]: r["home_win_prob"] for r in training.relu_forecasts(spark, test, out).collect()}
     rows = test.collect()
