@@ -2,8 +2,8 @@
 
 All metrics are grouped aggregations, so one pass scores every league or
 season at once.  The exact AUC first collapses rows to one count pair per
-distinct probability (a partial aggregation), then walks the probabilities in
-order inside each group.
+distinct probability (a partial aggregation), then walks the probabilities of
+each range partition in order.
 """
 
 from __future__ import annotations
@@ -29,39 +29,27 @@ def cross_entropy(p: Column, y: Column, eps: float = EPS) -> Column:
 
 def auc_by(df: DataFrame, groups: Sequence[str], p: str = "p", y: str = "y",
            name: str = "auc") -> DataFrame:
-    """Exact ROC AUC per group: the chance that a random positive outranks a
-    random negative, ties counting half; NULL without both classes."""
-    counts = (df.groupBy(*groups, p)
-              .agg(F.sum(F.col(y).cast("long")).alias("_pos"),
-                   F.sum((1 - F.col(y)).cast("long")).alias("_neg")))
-    w = Window.partitionBy(*groups).orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_neg").over(w), F.lit(0))
-    scored = counts.withColumn("_hit", F.col("_pos") * (below + F.col("_neg") * 0.5))
-    out = scored.groupBy(*groups).agg(F.sum("_hit").alias("_hit"),
-                                      F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
-    return out.select(*groups, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                      F.col("_hit") / (F.col("_p") * F.col("_n")))
-                      .alias(name))
-
-
-def auc_overall(df: DataFrame, p: str = "p", y: str = "y", name: str = "auc") -> DataFrame:
-    """Exact ROC AUC of all rows, as in ``auc_by``, with no single-task window.
+    """Exact ROC AUC per group, or of all rows: the chance that a random positive
+    outranks a random negative, ties counting half; NULL without both classes.
 
-    Probabilities are range-partitioned; each one's count of smaller negatives is
-    that of the earlier partitions plus that of its own.
+    Probabilities are range-partitioned within their groups, so a large group is
+    spread over tasks.  A probability's count of smaller negatives is that of its
+    group's earlier partitions plus that of its own.
     """
-    counts = df.groupBy(F.col(p).alias("_p")).agg(
+    counts = df.groupBy(*groups, F.col(p).alias("_p")).agg(
         F.sum(F.col(y).cast("long")).alias("_pos"), F.sum((1 - F.col(y)).cast("long")).alias("_neg"))
-    ranged = (counts.repartitionByRange("_p").withColumn("_part", F.spark_partition_id())
+    ranged = (counts.repartitionByRange(*groups, "_p").withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_part").agg(F.sum("_neg").alias("_n")).select(
-        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    smaller = Window.partitionBy("_part").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*groups, "_part").agg(F.sum("_neg").alias("_n")).select(
+        *groups, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = (Window.partitionBy(*groups, "_part").orderBy("_p")
+               .rowsBetween(Window.unboundedPreceding, -1))
     below = F.col("_offset") + F.coalesce(F.col("_own"), F.lit(0)) + F.col("_neg") * 0.5
-    placed = ranged.withColumn("_own", F.sum("_neg").over(smaller)).join(offsets, "_part")
+    placed = ranged.withColumn("_own", F.sum("_neg").over(smaller)).join(offsets, [*groups, "_part"])
     pos, neg = F.sum("_pos"), F.sum("_neg")
-    return placed.agg(F.when((pos > 0) & (neg > 0), F.sum(F.col("_pos") * below) / (pos * neg)).alias(name))
+    return placed.groupBy(*groups).agg(
+        F.when((pos > 0) & (neg > 0), F.sum(F.col("_pos") * below) / (pos * neg)).alias(name))
 
 
 def binned_auc_by(df: DataFrame, groups: Sequence[str], p: str = "p", y: str = "y",
@@ -104,7 +92,7 @@ def loss_and_auc_by(df: DataFrame, groups: Sequence[str], p: str = "p",
     data = df if groups else df.withColumn("_all", F.lit(1))
     loss = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"),
                                    F.avg(cross_entropy(F.col(p), F.col(y))).alias("log_loss"))
-    auc = auc_by(data, keys, p, y) if groups else auc_overall(df, p, y).withColumn("_all", F.lit(1))
+    auc = auc_by(data, keys, p, y)
     out = loss.join(auc, keys, "left")
     return out if groups else out.drop("_all")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from huddle.operators import metrics, relu_net
@@ -60,11 +61,22 @@ def test_stored_relu_network_forecasts_as_before_it_was_saved(spark, sf01):
     assert math.isclose(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)), fitted.best_loss, rel_tol=1e-9)
 
 
-def test_overall_auc_equals_the_count_of_pairs(spark):
+def test_auc_equals_the_count_of_pairs(spark):
     drawn = np.random.default_rng(1)
-    p, y = np.round(drawn.random(400), 2), drawn.integers(0, 2, 400)
-    rows = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "p double, y int")
-    gaps = p[y == 1][:, None] - p[y == 0][None]
-    assert math.isclose(metrics.auc_overall(rows).first()["auc"], np.mean((gaps > 0) + 0.5 * (gaps == 0)))
-    assert metrics.auc_overall(rows.filter("y = 1")).first()["auc"] is None
+    p, y, g = np.round(drawn.random(600), 2), drawn.integers(0, 2, 600), np.minimum(drawn.integers(0, 6, 600), 2)
+    rows = spark.createDataFrame([(int(c), float(a), int(b)) for a, b, c in zip(p, y, g)], "g int, p double, y int")
+
+    def brute(which):
+        gaps = p[which & (y == 1)][:, None] - p[which & (y == 0)][None]
+        return np.mean((gaps > 0) + 0.5 * (gaps == 0))
+
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that groups span partitions
+    try:
+        assert math.isclose(metrics.auc_by(rows, []).first()["auc"], brute(g >= 0))
+        found = {r["g"]: r["auc"] for r in metrics.auc_by(rows, ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert found == {k: pytest.approx(brute(g == k)) for k in range(3)}
+    assert metrics.auc_by(rows.filter("y = 1"), []).first()["auc"] is None
     assert metrics.loss_and_auc_by(rows.limit(0), []).count() == 0
