@@ -3,7 +3,8 @@
 Numbers and dates are permuted with a keyed Feistel network inside their format: a card number
 stays a card number with a right check digit, a date a date, an address four octets, and a phone
 number keeps its country code. Equal values get equal pseudonyms everywhere, so documents stay
-linked, and only the key's holder can undo them. Mail addresses and secret tokens, which have no
+linked, and only the key's holder can undo them. Only numbers with a right check digit count as card
+numbers and only days of the calendar as dates; order numbers, times and the like stay as they are. Mail addresses and secret tokens, which have no
 such order, are replaced by keyed digests of the same kind.
 """
 
@@ -22,8 +23,11 @@ ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-NUMBER = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)"
-VALUE = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL, PHONE, NUMBER])
+_OTHERS = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL, PHONE])
+#: Groups of digits up to the next other value; card numbers are looked for inside.
+DIGITS = rf"(?<![\d.])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHERS})\d++)*+"
+VALUE = f"{_OTHERS}|{DIGITS}"
+CARD_GROUPS = 5
 
 
 def _feistel(left: Column, right: Column, n_left: Column, n_right: Column, key: str, kind: str) -> Column:
@@ -55,6 +59,10 @@ def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
     return _let(pair, lambda p: F.concat(F.lpad(p["a"].cast("string"), half, F.lit("0")), F.lpad(p["b"].cast("string"), rest, F.lit("0"))))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
 def _luhn_sum(digits: Column) -> Column:
     """The check sum of digits that a check digit will follow."""
     length = F.length(digits)
@@ -66,11 +74,16 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), length), F.lit(0), add)
 
 
-def _number(digits: Column, key: str) -> Column:
-    """Card numbers stay valid and others stay invalid; every number stays as long as it was."""
+def _card(digits: Column, key: str) -> Column:
+    """A card number of the same length, with a right check digit."""
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    shift = (F.substring(digits, F.length(digits), F.lit(1)).cast("int") + _luhn_sum(body)) % 10
-    return _let(_permuted_digits(body, key, "number"), lambda b: F.concat(b, ((shift + 10 - _luhn_sum(b) % 10) % 10).cast("string")))
+    return _let(_permuted_digits(body, key, "number"), lambda b: F.concat(b, ((10 - _luhn_sum(b) % 10) % 10).cast("string")))
+
+
+def _is_card(digits: Column) -> Column:
+    """Whether digits have a card number's length and a right check digit."""
+    body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
+    return F.length(digits).between(13, 19) & ((_luhn_sum(body) + last) % 10 == 0)
 
 
 def _refilled(form: Column, digits: Column) -> Column:
@@ -84,12 +97,39 @@ def _refilled(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), char), "")
 
 
+def _cards(run: Column, key: str) -> Column:
+    """Groups of digits with the card numbers among them replaced, as ``text``, and their number ``n``.
+
+    A card number is all of the groups or up to ``CARD_GROUPS`` of them. From the left, the longest
+    is taken, so that one beside other numbers is found as well.
+    """
+
+    def replaced(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            def joined(n: Column) -> Column:
+                return F.array_join(F.slice(groups, i, n), "")
+
+            def fits(n: Column) -> Column:
+                return ((n <= CARD_GROUPS) | (n == F.size(groups))) & _let(_digits(joined(n)), _is_card)
+
+            def taken(n: Column) -> Column:
+                new = F.when(n > 0, _refilled(joined(n), _card(_digits(joined(n)), key))).otherwise(groups[i - 1])
+                return F.struct(F.concat(state["text"], new).alias("text"), (state["n"] + (n > 0).cast("int")).alias("n"), (i + F.greatest(n, F.lit(1))).alias("next"))
+
+            lengths = F.sequence(F.lit(1), F.least(F.size(groups) - i + 1, F.lit(19)))
+            return F.when(i < state["next"], state).otherwise(_let(F.coalesce(F.array_max(F.filter(lengths, fits)), F.lit(0)), taken))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
+
+    return _let(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
+
+
 def _date(value: Column, key: str) -> Column:
-    """A day permuted among the 17 * 4297 days from 1900 to 2099; what is no day is permuted as digits."""
+    """A day permuted among the 17 * 4297 days from 1900 to 2099; null for what is no day."""
     day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), F.lit("1900-01-01").cast("date"))
     pair = _feistel(F.floor(day / 4297), day % 4297, F.lit(17), F.lit(4297), key, "date")
-    moved = _let(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["a"] * 4297 + p["b"]).cast("int")).cast("string"))
-    return F.coalesce(moved, _refilled(value, _permuted_digits(F.regexp_replace(value, r"\D", ""), key, "no date")))
+    return _let(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["a"] * 4297 + p["b"]).cast("int")).cast("string"))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -99,22 +139,25 @@ def _address(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that ``VALUE`` matches."""
+    """What replaces one match of ``VALUE``, as ``text``, and the number ``n`` of personal values in it."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 512)
-    digits = F.regexp_replace(value, r"\D", "")
+    digits = _digits(value)
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _permuted_digits(F.right(digits, F.lit(10)), key, "phone"))
 
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
+    def one(new: Column) -> Column:
+        return F.struct(F.coalesce(new, value).alias("text"), new.isNotNull().cast("int").alias("n"))
+
     return (
-        F.when(value.contains("@"), F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.com")))
-        .when(whole(SECRET), F.substring(digest, F.lit(1), F.length(value)))
-        .when(whole(ADDRESS), _address(value, key))
-        .when(whole(DATE), _date(value, key))
-        .when(whole(NATIONAL), _refilled(value, _permuted_digits(digits, key, "national")))
-        .when(whole(PHONE), _refilled(value, phone))
-        .otherwise(_refilled(value, _number(digits, key)))
+        F.when(value.contains("@"), one(F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.com"))))
+        .when(whole(SECRET), one(F.substring(digest, F.lit(1), F.length(value))))
+        .when(whole(ADDRESS), one(_address(value, key)))
+        .when(whole(DATE), _let(_date(value, key), one))
+        .when(whole(NATIONAL), one(_refilled(value, _permuted_digits(digits, key, "national"))))
+        .when(whole(PHONE), one(_refilled(value, phone)))
+        .otherwise(_cards(value, key))
     )
 
 
@@ -126,11 +169,11 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     text, pattern = F.col("text"), F.lit(VALUE)
     found = F.when(text.rlike(r"[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0)))
-    rows = docs.withColumn("_found", found)
+    rows = docs.withColumn("_found", F.transform(found, lambda v: pseudonym(v, key)))
     between = F.split(text, VALUE, -1)
-    new = F.array_join(F.zip_with(between, F.transform("_found", lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    count = F.coalesce(F.size("_found"), F.lit(0))
-    return rows.withColumns({"text": F.when(F.size("_found") > 0, new).otherwise(text), "n_values": F.greatest(count, F.lit(0)).cast("long")}).drop("_found")
+    new = F.array_join(F.zip_with(between, "_found", lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "")
+    count = F.coalesce(F.aggregate("_found", F.lit(0).cast("long"), lambda n, v: n + v["n"]), F.lit(0))
+    return rows.withColumns({"text": F.when(count > 0, new).otherwise(text), "n_values": count.cast("long")}).drop("_found")
 
 
 def secret_key(spark: SparkSession) -> str:

@@ -267,6 +267,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [(r.text, r.n_values) for r in rows[8:11]] == [(None, 0), ("", 0), ("no value", 0)]
 
 
+def test_only_valid_numbers_and_dates_are_replaced(spark):
+    # Made-up numbers: wrong check digits, a day that does not exist, and a test card number beside others.
+    plain = ["Order 1421201075424982.", "ISBN 978-3-16-148410-0", "at 1700000000001 ms", "on 2021-02-31", "1234 5678 9012 3456 7890 1234"]
+    card = "4111 1111 1111 1111"
+    beside = [f"{card} 12 items", f"12 {card}", f"123 45 {card}", f"7 2021-02-28 {card}", f"2021-02-31 {card} 4736962573099581"]
+    table = spark.createDataFrame(list(enumerate(plain + beside)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymised(table, "k").orderBy("doc_id").collect()
+    assert [(r.text, r.n_values) for r in rows[: len(plain)]] == [(t, 0) for t in plain]
+    assert [r.n_values for r in rows[len(plain) :]] == [1, 1, 1, 2, 2]
+    for before, row in zip(beside, rows[len(plain) :], strict=True):
+        assert "1111 1111" not in row.text
+        assert re.sub(r"\d", "9", row.text) == re.sub(r"\d", "9", before)
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(10_000).select(pseudonyms._permuted_digits(F.lpad(F.col("id").cast("string"), 4, F.lit("0")), "k", "t").alias("p"))
     assert rows.distinct().count() == 10_000
