@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
-Each rule compares one share of a text (symbols, repeated words, repeated lines, capitals) with a
-cutoff. Cutoffs are chosen per stratum on labelled documents: from the most lenient candidate on,
-each is tested with an exact binomial test of "more than ``risk / rules`` of the good documents are
-rejected", and the last candidate before the first failure is taken (fixed-sequence testing). The
-tests of all strata and rules share the error probability ``delta`` (Bonferroni), so that with
-probability ``1 - delta`` no stratum loses more than ``risk`` of its good documents to these rules.
+Each rule compares one share of a text (symbols, capitals, repeated lines, repeated words) with a
+cutoff. Cutoffs are chosen per stratum on labelled documents: the rules are tightened step by step in
+a fixed order, and each joint setting is tested with an exact binomial test of "more than ``risk`` of
+the good documents are rejected". A rule whose next step fails the test, or alone takes more than its
+share of the risk, keeps its cutoff; the others go on at a smaller error probability. All tests
+together share the error probability ``delta``, so that with probability ``1 - delta`` no stratum
+loses more than ``risk`` of its good documents to these rules. With four strata, 218 good documents
+suffice for a stratum to get cutoffs.
 """
 
 from __future__ import annotations
@@ -27,14 +29,17 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 
-#: Rule name: the share it limits, as (part, whole).
+#: Rule name: the share it limits, as (part, whole); in the order in which the rules are tightened.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
     "capitals": ("n_capitals", "word_chars"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
 }
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05]
+LENIENT = 6
+#: Steps as (rule, cutoff) numbers: all rules in turn through the lenient cutoffs, then one rule after the other.
+STEPS = [(r, i) for i in range(LENIENT) for r in range(len(RULES))] + [(r, i) for r in range(len(RULES)) for i in range(LENIENT, len(CUTOFFS))]
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -92,28 +97,50 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, math.fsum(math.exp(top - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p)) for i in range(k + 1)))
 
 
+def strictest(passed: np.ndarray, counts: np.ndarray, risk: float, error: float) -> dict[str, float]:
+    """The certified cutoff of each rule; a rule without one is missing.
+
+    ``counts`` are numbers of good documents, and ``passed`` has for each of them and each rule how many
+    of ``CUTOFFS``, from the first on, the documents pass. Which steps failed before decides what is tested
+    next. Each such history has an error probability of its own, and all of them add up to ``error``.
+    """
+    total, level = int(counts.sum()), 0.99 * error
+    setting, stopped = np.full(len(RULES), -1), set()
+    for r, i in STEPS:
+        if r in stopped:
+            continue
+        tried = setting.copy()
+        tried[r] = i
+        alone = counts[passed[:, r] <= i].sum()
+        together = int(counts[(passed <= tried).any(axis=1)].sum())
+        if alone <= total * risk / len(RULES) and binomial_tail(together, total, risk) <= level:
+            setting = tried
+        else:
+            stopped.add(r)
+            level /= 100 * len(STEPS)
+    return {rule: CUTOFFS[i] for rule, i in zip(RULES, setting, strict=True) if i >= 0}
+
+
 def certified_cutoffs(
     measures: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02, delta: float = 0.05
 ) -> dict[str | None, dict[str, float]]:
     """Per stratum and rule, the strictest certified cutoff; a rule without one is missing.
 
     ``measures`` has ``doc_id``, ``stratum`` and ``MEASURES``; ``labels`` has ``doc_id`` and ``quality``
-    (1: good). Only counts reach the driver, one row per stratum: strata are meant to be few,
-    such as languages. Null labels are ignored; a null stratum is a stratum of its own.
+    (1: good). Only counts reach the driver, a row for each stratum and combination of passed cutoffs:
+    strata are meant to be few, such as languages. Null labels are ignored; a null stratum is a stratum
+    of its own.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    rows = measures.where(~base_failed()).join(good, "doc_id", "left_semi").groupBy(F.col(stratum).alias("stratum"))
-    wrong = [F.count(F.when(share(rule) > cut, 1)).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
-    counts = rows.agg(F.count("*").alias("n"), *wrong).collect()
-    level = delta / max(1, len(counts) * len(RULES))
-    out: dict[str | None, dict[str, float]] = {}
-    for row in counts:
-        cuts = out.setdefault(row["stratum"], {})
-        for rule in RULES:
-            for i, cut in enumerate(CUTOFFS):
-                if binomial_tail(row[f"{rule}_{i}"], row["n"], risk / len(RULES)) > level:
-                    break
-                cuts[rule] = cut
+    rows = measures.where(~base_failed()).join(good, "doc_id", "left_semi")
+    passed = [sum((share(rule) <= cut).cast("int") for cut in CUTOFFS).alias(rule) for rule in RULES]
+    strata: dict[str | None, list] = {}
+    for row in rows.select(F.col(stratum).alias("stratum"), *passed).groupBy("stratum", *RULES).count().collect():
+        strata.setdefault(row["stratum"], []).append([*(row[rule] for rule in RULES), row["count"]])
+    out = {}
+    for value, found in strata.items():
+        table = np.array(found)
+        out[value] = strictest(table[:, :-1], table[:, -1], risk, delta / len(strata))
     return out
 
 

@@ -145,6 +145,29 @@ def test_certified_cutoffs_hold_the_risk(spark):
     assert quality_rules.certified_cutoffs(table, labels.limit(0)) == {}
 
 
+def test_junk_is_rejected_in_small_strata(spark):
+    # Made-up measures: 230 good documents a language, some with repeated lines, and junk full of symbols.
+    names = ", ".join(f"{m} long" for m in quality_rules.MEASURES)
+    good = [(i, f"l{i % 4}", 100, 500, 0, 3 if i < 40 else 0, 0, 10, 9) for i in range(920)]
+    junk = [(1000 + i, f"l{i % 4}", 100, 500, 60, 0, 0, 10, 9) for i in range(40)]
+    table = spark.createDataFrame(good + junk, f"doc_id long, lang string, {names}")
+    labels = spark.createDataFrame([(r[0], 1) for r in good], "doc_id long, quality int")
+    kept = table.where(quality_rules.verdict(quality_rules.certified_cutoffs(table, labels)))
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in good}
+
+
+def test_joint_cutoffs_rarely_break_the_risk():
+    # Made-up shares: each rule's cutoffs reject more and more good documents, in all over the risk.
+    drawn = np.random.default_rng(5)
+    lost = np.linspace(0, 0.03, len(quality_rules.CUTOFFS))
+    broken = 0
+    for _ in range(300):
+        passed = np.searchsorted(lost, drawn.random((2000, len(quality_rules.RULES))), side="right")
+        cuts = quality_rules.strictest(passed, np.ones(2000, dtype=int), 0.02, 0.05)
+        broken += 1 - np.prod([1 - lost[quality_rules.CUTOFFS.index(c)] for c in cuts.values()]) > 0.02
+    assert broken <= 0.05 * 300
+
+
 def test_license_scan(docs, odd):
     clean = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     for table in (odd, docs):
