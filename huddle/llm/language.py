@@ -23,6 +23,7 @@ from huddle.session import ship_package
 FEATURES = 2048
 LETTER = re.compile(r"[^\W\d_]")
 MOST_ROWS = 4_000
+LEAST_ROWS = 50
 UNKNOWN = "und"
 AMBIGUOUS = 0.1
 
@@ -85,24 +86,43 @@ def fit(values: np.ndarray, languages: list[str], ridge: float = 0.3) -> Languag
     return LanguageModel(names, codes, weights, trust / trust.sum())
 
 
+def quota(counts: Iterable[int], most: int) -> int:
+    """How many rows each language may have so that all have ``most`` together; ``LEAST_ROWS`` at least."""
+    ordered, left = sorted(counts), most
+    for i, n in enumerate(ordered):
+        even = left // (len(ordered) - i)
+        if n > even:
+            return max(even, LEAST_ROWS)
+        left -= n
+    return max(most, LEAST_ROWS)
+
+
 def training_sample(docs: DataFrame, most: int = MOST_ROWS) -> tuple[np.ndarray, list[str]]:
-    """Features and languages of at most ``most`` rows that have both text and language, the same at each run.
+    """Features and languages of about ``most`` rows that have both text and language, the same at each run.
 
-    The bound holds at any size of ``docs``: a linear model of this width gains little from more rows.
+    Each language has the same ``quota``; one with fewer rows gives all of them, so that every
+    language is learned, however rare. The bound holds at any size of ``docs``: a linear model of this width gains little from more rows.
     Features come from whole texts and are made in the tasks; only they reach the driver.
     """
     ship_package(docs.sparkSession)
     order = F.xxhash64("doc_id", F.lit("fit"))
     rows = docs.where("text is not null and lang is not null")
-    share = min(1.0, 1.5 * most / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20))).select("text", "lang", order.alias("h"))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return np.zeros((0, FEATURES), dtype=np.float32), []
+    each = quota(counts.values(), most)
+    # Rows go by their place in units of the language's quota; rows of languages within it come first.
+    scale = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, n / each if n > each else 0.0)])
+    place = F.pmod(order, F.lit(1 << 40)) / float(1 << 40) * scale[F.col("lang")]
+    chosen = rows.select("text", "lang", order.alias("h"), place.alias("place")).where("place < 1.5")
+    total = sum(min(n, each) for n in counts.values())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             made = pa.array([features(t).tobytes() for t in part["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([part["h"], part["lang"], made], ["h", "lang", "features"])
+            yield pa.RecordBatch.from_arrays([part["place"], part["h"], part["lang"], made], ["place", "h", "lang", "features"])
 
-    found = chosen.mapInArrow(run, "h long, lang string, features binary").orderBy("h", "lang", "features").limit(most).collect()
+    found = chosen.mapInArrow(run, "place double, h long, lang string, features binary").orderBy("place", "h", "lang", "features").limit(total).collect()
     return np.array([np.frombuffer(r["features"], dtype=np.float32) for r in found]).reshape(-1, FEATURES), [r["lang"] for r in found]
 
 

@@ -235,6 +235,16 @@ def test_assign_balances_cost():
     assert np.std(list(cost.values())) < 0.06 * np.mean(list(cost.values()))
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one language has 3 of 20,003 rows.
+    table = spark.range(20_003).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.when(F.col("id") < 3, "rare").when(F.col("id") % 2 == 0, "a").otherwise("b").alias("lang"))
+    values, languages = language.training_sample(table, 400)
+    counts = Counter(languages)
+    assert len(values) == sum(counts.values()) <= 400
+    assert counts["rare"] == 3
+    assert min(counts["a"], counts["b"]) > 150
+
+
 def test_languages_held_out(spark, sf01, odd):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     rows = language.document_languages(spark, sf01).where("held_out").collect()
