@@ -17,13 +17,20 @@ ROUNDS = 8
 KEY_SETTING = "spark.huddle.pseudonym.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-MAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
+MAIL = r"(?<![\w\p{L}\p{M}.+-])[\w\p{L}\p{M}.+-]++@[\w\p{L}\p{M}-]+(?:\.[\w\p{L}\p{M}-]+)+"
 SECRET = r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{25,64}(?![0-9A-Za-z])"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_DAY = r"(?:0?[1-9]|[12]\d|3[01])"
+#: Day or month first, such as 12.03.1985, 12/3/1985 or 12-03-1985.
+SHORT_DATE = rf"(?<![\d./-])(?:{'|'.join(rf'{_DAY}{mark}{_DAY}{mark}' for mark in ('[.]', '/', '-'))})(?:19|20)\d\d(?![\d/-]|\.\d)"
+_GAP = rf"(?:[ .()/-]{{1,2}}(?!{DATE}|{SHORT_DATE}))?"
+#: A plus sign and 8 to 15 digits in any groups; French and Spanish numbers have 9 after the country code.
+ABROAD = rf"(?<![\w+])\+(?:3[34](?:{_GAP}\d){{9}}|[1-9](?:{_GAP}\d){{7,14}})(?!\d)"
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PHONE = r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-_OTHERS = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL, PHONE])
+_OTHERS = "|".join([MAIL, SECRET, ADDRESS, DATE, SHORT_DATE, NATIONAL, PHONE, ABROAD])
 #: Groups of digits up to the next other value; card numbers are looked for inside.
 DIGITS = rf"(?<![\d.])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHERS})\d++)*+"
 VALUE = f"{_OTHERS}|{DIGITS}"
@@ -126,10 +133,25 @@ def _cards(run: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A day permuted among the 17 * 4297 days from 1900 to 2099; null for what is no day."""
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), F.lit("1900-01-01").cast("date"))
-    pair = _feistel(F.floor(day / 4297), day % 4297, F.lit(17), F.lit(4297), key, "date")
-    return _let(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["a"] * 4297 + p["b"]).cast("int")).cast("string"))
+    """A day permuted among the 17 * 4297 days from 1900 to 2099, written like ``value``; null for what is no day.
+
+    A short date is read day first, or month first where only that is a day.
+    """
+    short = F.regexp_replace(value, r"\D", "/")
+    day_first, month_first = (F.try_to_timestamp(short, F.lit(form)) for form in ("d/M/yyyy", "M/d/yyyy"))
+    date = F.when(value.rlike(r"^\d{4}"), F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))).otherwise(F.coalesce(day_first, month_first))
+    mark, wide = F.regexp_extract(value, r"\D", 0), F.length(value) == 10
+
+    def written(new: Column) -> Column:
+        day, month = (F.when(wide, F.date_format(new, two)).otherwise(F.date_format(new, one)) for two, one in (("dd", "d"), ("MM", "M")))
+        first, second = F.when(day_first.isNull(), month).otherwise(day), F.when(day_first.isNull(), day).otherwise(month)
+        return F.when(value.rlike(r"^\d{4}"), new.cast("string")).otherwise(F.concat(first, mark, second, mark, F.year(new).cast("string")))
+
+    def moved(day: Column) -> Column:
+        pair = _feistel(F.floor(day / 4297), day % 4297, F.lit(17), F.lit(4297), key, "date")
+        return _let(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (p["a"] * 4297 + p["b"]).cast("int")))
+
+    return _let(_let(F.datediff(date, F.lit("1900-01-01").cast("date")), moved), lambda new: F.when(new.isNotNull(), written(new)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -144,6 +166,9 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = _digits(value)
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _permuted_digits(F.right(digits, F.lit(10)), key, "phone"))
 
+    country = F.regexp_extract(digits, COUNTRY, 0)
+    abroad = F.concat(country, _permuted_digits(F.substring(digits, F.length(country) + 1, F.length(digits)), key, "abroad"))
+
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
@@ -154,9 +179,10 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), one(F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.com"))))
         .when(whole(SECRET), one(F.substring(digest, F.lit(1), F.length(value))))
         .when(whole(ADDRESS), one(_address(value, key)))
-        .when(whole(DATE), _let(_date(value, key), one))
+        .when(whole(f"{DATE}|{SHORT_DATE}"), _let(_date(value, key), one))
         .when(whole(NATIONAL), one(_refilled(value, _permuted_digits(digits, key, "national"))))
         .when(whole(PHONE), one(_refilled(value, phone)))
+        .when(whole(ABROAD), one(_refilled(value, abroad)))
         .otherwise(_cards(value, key))
     )
 

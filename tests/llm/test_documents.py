@@ -314,6 +314,22 @@ def test_only_valid_numbers_and_dates_are_replaced(spark):
         assert re.sub(r"\d", "9", row.text) == re.sub(r"\d", "9", before)
 
 
+def test_pseudonyms_of_other_countries(spark):
+    # Made-up personal data.
+    values = ["12.03.1985", "12/03/1985", "25-12-1999", "12/25/1999", "+33 1 23 45 67 89", "+34 612 34 56 78", "+49 (0)30 1234567", "josé.núñez@example.org", "é.müller@example.org"]
+    table = spark.createDataFrame([(i, f"Le {v}, 3 fois.") for i, v in enumerate([*values, "31.02.2021", "3.12.5"])], "doc_id long, text string")
+    rows = pseudonyms.pseudonymised(table, "k").orderBy("doc_id").collect()
+    assert [r.n_values for r in rows] == [1] * len(values) + [0, 0]
+    for value, row in zip(values, rows, strict=False):
+        new = re.fullmatch(r"Le (.+), 3 fois\.", row.text)[1]
+        assert new != value
+        if "@" in value:
+            assert re.fullmatch(r"user\.\w{16}@example\.com", new)
+        else:
+            assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value)
+            assert value[0] != "+" or new[:3] == value[:3]
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(10_000).select(pseudonyms._permuted_digits(F.lpad(F.col("id").cast("string"), 4, F.lit("0")), "k", "t").alias("p"))
     assert rows.distinct().count() == 10_000
