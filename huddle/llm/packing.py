@@ -73,37 +73,33 @@ def assign(lengths: list[int], capacity: int = CAPACITY, quadratic: float = QUAD
     pieces = [(min(capacity, n - at), doc, at) for doc, n in enumerate(lengths) for at in range(0, n, capacity)]
     pieces.sort(key=lambda p: (-p[0], p[1], p[2]))
     count = -(-sum(lengths) // capacity)
-    queue = [(0.0, s, 0) for s in range(count)]  # cost, sequence, tokens
+    costs, used = np.zeros(count), np.zeros(count, dtype=np.int64)
+    queue = [(0.0, s) for s in range(count)]  # sequences with room, and entries whose cost is out of date
     out = []
+
+    def cheapest() -> int:
+        while queue[0][0] != costs[queue[0][1]]:
+            heapq.heappop(queue)
+        return queue[0][1]
+
+    def put(doc: int, at: int, n: int, s: int) -> None:
+        out.append((doc, at, n, s, int(used[s])))
+        used[s] += n
+        costs[s] += n + quadratic * n * n
+        if used[s] < capacity:
+            heapq.heappush(queue, (float(costs[s]), s))
+
     for n, doc, at in pieces:
-        skipped = []
-        while queue and n:
-            cost, s, used = heapq.heappop(queue)
-            if used + n <= capacity:
-                out.append((doc, at, n, s, used))
-                if used + n < capacity:
-                    heapq.heappush(queue, (cost + n + quadratic * n * n, s, used + n))
-                n = 0
-            else:
-                skipped.append((cost, s, used))
-                if len(skipped) == 32:
-                    break
-        for entry in skipped:
-            if n:
-                cost, s, used = entry
-                part = min(n, capacity - used)
-                out.append((doc, at, part, s, used))
-                at, n, used = at + part, n - part, used + part
-                entry = (cost + part + quadratic * part * part, s, used)
-            if entry[2] < capacity:
-                heapq.heappush(queue, entry)
+        s = cheapest()
+        if used[s] + n > capacity:
+            fits = np.flatnonzero(used + n <= capacity)
+            s = int(fits[costs[fits].argmin()]) if fits.size else s
         while n:
-            cost, s, used = heapq.heappop(queue)
-            part = min(n, capacity - used)
-            out.append((doc, at, part, s, used))
+            part = min(n, capacity - int(used[s]))
+            put(doc, at, part, s)
             at, n = at + part, n - part
-            if used + part < capacity:
-                heapq.heappush(queue, (cost + part + quadratic * part * part, s, used + part))
+            if n:
+                s = cheapest()
     return out
 
 

@@ -235,6 +235,12 @@ def test_assign_balances_cost():
     assert np.std(list(cost.values())) < 0.06 * np.mean(list(cost.values()))
 
 
+def test_a_document_that_fits_stays_whole():
+    # The only sequence with room for the last document costs more than 40 others.
+    lengths = [900, *[499] * 80, 90]
+    assert len(packing.assign(lengths, capacity=1000, quadratic=1.0)) == len(lengths)
+
+
 def test_rare_languages_are_learned(spark):
     # Made-up texts: one language has 3 of 20,003 rows.
     table = spark.range(20_003).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.when(F.col("id") < 3, "rare").when(F.col("id") % 2 == 0, "a").otherwise("b").alias("lang"))
