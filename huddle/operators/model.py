@@ -142,14 +142,20 @@ def train_relu(spark: SparkSession, rows: DataFrame, epochs: int = 50, batch: in
     ``role`` ('fit' or 'validation').  Every epoch is one Spark job over ``shards`` groups of
     games, which return their parameters for a row-weighted average; AUCs come
     from summed 200-bucket score histograms.  The number of shards does not
-    depend on the rows.  ``most_rows`` bounds the rows that training holds in
-    memory: of more rows, an even share chosen by game is used.
+    depend on the fit rows.  ``most_rows`` bounds the rows that training holds in
+    memory: of more fit games, an even share chosen by game is used.  Validation
+    games are all scored, in further groups of about ``most_rows / shards``.
     """
     ship_package(spark)
     data = rows.select("game_id", "scaled", "label", "role")
-    share = int(min(1.0, most_rows / max(data.count(), 1)) * (1 << 20))
-    data = data.filter(F.pmod(F.xxhash64("game_id", F.lit("share")), F.lit(1 << 20)) < share)
-    sharded = data.withColumn("shard", F.pmod(F.xxhash64("game_id"), F.lit(shards)).cast("int"))
+    counts = {r["role"]: r["count"] for r in data.groupBy("role").count().collect()}
+    share = int(min(1.0, most_rows / max(counts.get("fit", 0), 1)) * (1 << 20))
+    is_fit = F.col("role") == "fit"
+    data = data.filter(~is_fit | (F.pmod(F.xxhash64("game_id", F.lit("share")), F.lit(1 << 20)) < share))
+    groups = max(1, -(-counts.get("validation", 0) * shards // most_rows))
+    game = F.xxhash64("game_id")
+    sharded = data.withColumn("shard", F.when(is_fit, F.pmod(game, F.lit(shards)))
+                              .otherwise(shards + F.pmod(game, F.lit(groups))).cast("int"))
     sharded = sharded.checkpoint(eager=True)
     theta = relu_net.init_params(seed, inputs)
     m = np.zeros_like(theta)

@@ -8,11 +8,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from huddle.operators import metrics, relu_net
+from huddle.operators import metrics, model, relu_net
 from huddle.plans import training
 from huddle.session import run_dir
 
 
+def test_relu_scores_all_validation_games_when_fit_games_are_sampled(spark):
+    # Made-up inputs, with more games than training may hold.
+    x = np.random.default_rng(1).normal(size=(500, 7))
+    y = (x[:, 0] > 0).astype(int)
+    rows = [(f"g{i}", x[i].tolist(), int(y[i]), "fit" if i < 200 else "validation") for i in range(500)]
+    table = spark.createDataFrame(rows, "game_id string, scaled array<double>, label int, role string")
+    fitted = model.train_relu(spark, table, epochs=1, most_rows=100)
+    p = np.clip(relu_net.forward(fitted.theta, x[200:]), relu_net.LOSS_EPS, 1 - relu_net.LOSS_EPS)
+    loss = -np.mean(np.where(y[200:] == 1, np.log(p), np.log(1 - p)))
+    assert fitted.history.first()["val_loss"] == pytest.approx(loss, rel=1e-9)
+
+
 def test_relu_history_repeats_with_a_seed_and_learns(spark, sf01):
     first = training.fit_relu_model(spark, sf01, epochs=8, seed=5).orderBy("epoch").collect()
     again = training.fit_relu_model(spark, sf01, epochs=8, seed=5).orderBy("epoch").collect()
