@@ -72,12 +72,15 @@ def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
     return np.split(hashed, np.searchsorted(inside[first], starts[1:]))
 
 
-def shingles(words: np.ndarray, n: int) -> np.ndarray:
-    """The sorted distinct hashes of ``n`` consecutive words; fewer words make one shingle, none make none."""
-    if not words.size:
-        return words
+def windows(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of ``n`` consecutive words; of all of them, if there are fewer. At least one word."""
     width = min(n, words.size)
     total = np.zeros(words.size - width + 1, dtype=np.uint64)
     for i in range(width):
         total = total * _BASE + words[i : words.size - width + 1 + i]
-    return np.unique(mix(total + np.uint64(width)))
+    return mix(total + np.uint64(width))
+
+
+def shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """The sorted distinct hashes of ``n`` consecutive words; fewer words make one shingle, none make none."""
+    return np.unique(windows(words, n)) if words.size else words
