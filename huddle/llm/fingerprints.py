@@ -14,13 +14,13 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.words import mix, slices, windows
-from huddle.session import run_dir, ship_package
+from huddle.session import ship_package
 
 WIDTH = 16
 SHARE = 1 / 16
@@ -92,8 +92,9 @@ def compared(doc: int | None, text: str, own: np.ndarray, following: str, other:
     return doc, len(text), digest, written(own), written(changed), likeness(own, changed), likeness(own, other)
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], [c.split()[0] for c in COMPARED.split(", ")])
 
 
 def compared_with_next(docs: DataFrame) -> DataFrame:
@@ -101,50 +102,52 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
 
     The next text is that of the next larger ``doc_id``, and the first after the last. In the edited text
     the last half of the characters gives way to as many from the start of the next. Null texts count as
-    empty. Rows without ``doc_id`` come first, and rows of equal ``doc_id`` follow each other.
+    empty. Rows of equal ``doc_id`` follow each other; a row without one is followed by itself.
 
-    Texts are sorted over range partitions in a single shuffle and compared as they stream by. Only the last row of a
-    partition misses its next one; these few are compared in a second step, from the stored result.
+    Texts are dealt into ranges of ``doc_id``, in a single shuffle, and compared as they stream by in order. The first
+    row of each range also closes the range before, so that no text misses its next one.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    basic = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    names = [c.split()[0] for c in COMPARED.split(", ")]
-    full = pa.schema(list(zip(names, basic, strict=True)))
-    marked = full.append(pa.field("part", pa.int32())).append(pa.field("edge", pa.string())).append(pa.field("text", pa.string()))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = docs.where("doc_id is not null")
+    count, least = known.agg(F.count("*"), F.min("doc_id")).first()
+    drawn = known.select("doc_id").sample(min(1.0, ranges / max(1, count)), seed=1).collect() if count else []
+    starts = np.unique(np.array([r.doc_id for r in drawn] + [least] * (count > 0), dtype=np.int64))
+
+    @F.pandas_udf("long")
+    def place(ids: pd.Series) -> pd.Series:
+        """Twice the number of an id's range; one more where the range starts with it."""
+        number = np.searchsorted(starts, ids.to_numpy(), side="right") - 1
+        return pd.Series(2 * number + (starts[number] == ids))
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows, held = TaskContext.get().partitionId(), [], None
+        rows, held, last = [], None, None
         for batch in slices(batches):
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for number, closing, doc, text in zip(*(batch[c].to_pylist() for c in ("range", "closing", "doc_id", "text")), strict=True):
+                if number != last:
+                    held, last = None, number
+                elif closing and held is None:  # a further row of the id that closed the range
+                    continue
                 now = (doc, text or "", sketch(text))
-                if held is None:
-                    rows.append((doc, *[None] * 6, part, "first", text or ""))
-                else:
-                    rows.append((*compared(*held, *now[1:]), None, None, None))
-                held = now
+                if held is not None:
+                    rows.append(compared(*held, *now[1:]))
+                held = None if closing else now
                 if len(rows) >= BATCH:
-                    yield _batch(rows, marked)
+                    yield _batch(rows)
                     rows = []
-        if held is not None:
-            yield _batch([*rows, (held[0], *[None] * 6, part, "last", held[1])], marked)
+        if rows:
+            yield _batch(rows)
 
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [compared(d, a, sketch(a), b, sketch(b)) for d, a, b in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "following")), strict=True)]
-            yield _batch(rows, full)
-
-    keys = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
-    folder = run_dir(spark, "fingerprints")
-    ordered.mapInArrow(stream, f"{COMPARED}, part int, edge string, text string").write.parquet(folder)
-    stored = spark.read.parquet(folder)
-
-    first = stored.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
-    parts = sorted(r.next_part for r in first.select("next_part").collect())  # one number per partition
-    order = spark.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next_part int")
-    last = stored.where("edge = 'last'").select("part", "doc_id", "text").join(order, "part").join(first, "next_part")
-    return stored.where("edge is null").select(names).unionByName(last.select("doc_id", "text", "following").mapInArrow(pairs, COMPARED))
+            yield _batch([compared(None, t or "", sketch(t), t or "", sketch(t)) for t in batch["text"].to_pylist()])
+
+    here = F.struct(F.expr("place div 2").alias("range"), F.lit(False).alias("closing"))
+    before = F.struct(F.expr(f"pmod(place div 2 - 1, {max(1, starts.size)})").alias("range"), F.lit(True).alias("closing"))
+    dealt = known.select("doc_id", "text", place("doc_id").alias("place")).select("doc_id", "text", F.explode(F.when(F.col("place") % 2 == 1, F.array(here, before)).otherwise(F.array(here))).alias("to"))
+    ordered = dealt.select("to.*", "doc_id", "text").repartition("range").sortWithinPartitions("range", "closing", "doc_id", F.xxhash64("text"))
+    return ordered.mapInArrow(stream, COMPARED).unionByName(docs.where("doc_id is null").select("text").mapInArrow(alone, COMPARED))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
