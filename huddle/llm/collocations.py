@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,9 @@ _PART = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else 10 if b in _PART else 32 if b == 9 else b for b in range(256))
 
 
-def tokens(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def tokens(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, each word's number among them, and the number of its piece of text."""
-    data = np.frombuffer(b"\n".join((t or "").encode("utf-8", "surrogatepass") for t in texts).translate(_CLEAN), dtype=np.uint8)
+    data = np.frombuffer(text.translate(_CLEAN), dtype=np.uint8)
     line = data == 10
     inside = np.flatnonzero(~line & (data != 32))
     first = np.flatnonzero(np.diff(inside, prepend=-2) != 1)
@@ -55,7 +56,7 @@ def joined(words: pa.Array, numbers: np.ndarray) -> pa.Array:
 
 def suffixes(texts: list[str | None]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """Per number of leading words: the distinct suffixes, how often each occurs, and a hash of its leading words."""
-    words, ids, piece = tokens(texts)
+    words, ids, piece = tokens(b"\n".join((t or "").encode("utf-8", "surrogatepass") for t in texts))
     if not ids.size:
         return
     hashes = mix(np.fromiter(map(zlib.crc32, words.to_pylist()), dtype=np.uint64, count=len(words)))
@@ -125,36 +126,37 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     groups = 1 + size // GROUP_BYTES
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in slices(batches, limit=SLICE_BYTES):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 for lead, phrases, times, hashes in suffixes(batch.filter(pc.equal(batch["lang"], lang))["text"].to_pylist()):
                     group = (hashes % np.uint64(groups)).astype(np.int64)
                     order = np.argsort(group, kind="stable")
                     number, sizes = np.unique(group, return_counts=True)
-                    ends = pa.array(np.cumsum(np.append(0, sizes)), pa.int32())
+                    ends = np.cumsum(np.append(0, sizes))
+                    lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), phrases.take(pa.array(order))), "\n")
+                    counts = np.split(times[order], ends[1:-1])
+                    packed = [[pack(x.as_buffer()) for x in lines], [pack(x.tobytes()) for x in counts]]
                     columns = [pa.array([lang] * number.size), pa.array(np.full(number.size, lead)), pa.array(number)]
-                    lists = [pa.ListArray.from_arrays(ends, x) for x in (phrases.take(pa.array(order)), pa.array(times[order]))]
-                    yield pa.RecordBatch.from_arrays([*columns, *lists], ["lang", "lead", "part", "phrases", "times"])
+                    yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x, pa.binary()) for x in packed)], ["lang", "lead", "part", "phrases", "times"])
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         lang, lead = key[0].as_py(), key[1].as_py()
-        phrases = pc.list_flatten(table["phrases"]).combine_chunks()
-        times = pc.list_flatten(table["times"]).to_numpy()
-        split = pc.split_pattern(phrases, " ")
-        lengths = pc.list_value_length(split).to_numpy()
-        encoded = split.flatten().dictionary_encode()
-        words = np.full((len(phrases), LONGEST if lead == 3 else lead), -1)
-        words[np.arange(words.shape[1]) < lengths[:, None]] = encoded.indices.to_numpy()
+        unpack = zstandard.ZstdDecompressor().decompress
+        times = np.frombuffer(b"".join(map(unpack, table["times"].to_pylist())), dtype=np.int64)
+        distinct, ids, line = tokens(b"\n".join(map(unpack, table["phrases"].to_pylist())))
+        words = np.full((times.size, LONGEST if lead == 3 else lead), -1)
+        words[line, np.arange(line.size) - np.searchsorted(line, line)] = ids
         row, depth, found = frequent(words, times, least)
         row, depth, found = (x[depth >= lead] for x in (row, depth, found))
-        texts = joined(encoded.dictionary.cast(pa.binary()), np.where(np.arange(words.shape[1]) < depth[:, None], words[row], -1))
+        texts = joined(distinct, np.where(np.arange(words.shape[1]) < depth[:, None], words[row], -1))
         columns = [texts, pa.array(depth, pa.int64()), pa.array(found, pa.int64())]
         if lead == 1:
             columns = [pa.concat_arrays([c, pa.array([x], c.type)]) for c, x in zip(columns, (None, 0, int(times.sum())), strict=True)]
         return pa.table([pa.array([lang] * len(columns[0]), pa.string()), *columns], names=["lang", "phrase", "n_words", "times"])
 
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    parts = texts.mapInArrow(read, "lang string, lead long, part long, phrases array<string>, times array<long>")
+    parts = texts.mapInArrow(read, "lang string, lead long, part long, phrases binary, times binary")
     return parts.groupBy("lang", "lead", "part").applyInArrow(count, "lang string, phrase string, n_words long, times long")
 
 
