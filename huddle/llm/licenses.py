@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,18 +22,36 @@ from huddle.session import ship_package
 #: Phrases, as lower-case words, that each document is searched for, and their labels.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 NOTICE_PHRASES = {
+    "gnu general public license": "gpl",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "boost software license": "bsl",
     "redistribution and use in source and binary forms": "bsd",
     "permission is hereby granted free of charge": "mit",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "released into the public domain": "public-domain",
+    "cc0 1 0 universal": "cc0",
     "creative commons attribution": "cc-by",
-    "all rights reserved": "proprietary",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
 }
+#: Stands in most notices, open ones too, so it counts only where no license is named.
+RESERVED, RESERVED_LABEL = "all rights reserved", "proprietary"
 TAG = "spdx license identifier"
-PERMISSIVE = ("mit", "apache", "bsd", "isc", "zlib", "cc0", "cc-by-4", "unlicense")
+PERMISSIVE = re.compile(r"(?:mit|apache|bsd|isc|zlib|bsl|cc0|public-domain|unlicense|0bsd)(?![a-z])|cc-by(?:-\d.*)?$")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 #: Letters in lower case, digits and all bytes beyond ASCII stay; anything else parts words.
@@ -72,17 +91,22 @@ def evaluate(tokens: list[str]) -> tuple[set[str], bool] | None:
     stack: list[tuple[set[str], bool]] = []
     for token in tokens:
         if token not in PRECEDENCE:
-            stack.append(({token}, token.startswith(PERMISSIVE)))
+            stack.append(({token}, bool(PERMISSIVE.match(token))))
             continue
         (right, y), (left, x) = stack.pop(), stack.pop()
-        stack.append((left, x) if token == "with" else (left | right, x and y if token == "and" else x or y))
+        if token == "with":
+            stack.append((left, x))
+            continue
+        small, large = sorted((left, right), key=len)
+        large |= small
+        stack.append((large, x and y if token == "and" else x or y))
     return stack[-1] if stack else None
 
 
 def automaton() -> ahocorasick.Automaton:
     """Finds each phrase where its words stand between blanks."""
     found = ahocorasick.Automaton()
-    for base, phrases in ((True, BASE_PHRASES), (False, NOTICE_PHRASES | {TAG: ""})):
+    for base, phrases in ((True, BASE_PHRASES), (False, NOTICE_PHRASES | {TAG: "", RESERVED: RESERVED_LABEL})):
         for phrase, label in phrases.items():
             found.add_word(f" {phrase} ", (len(phrase), base, label))
     found.make_automaton()
@@ -93,20 +117,29 @@ def scan(text: str | None, search: ahocorasick.Automaton) -> tuple:
     """Words, places of base phrases, their first and last word, base labels, all labels, score, permissive."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_CLEAN).split()
     plain = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, score, permissive = [], set(), set(), 0.0, None
+    base: list[tuple[int, str]] = []  # where a phrase starts, and its label
+    notices: dict[int, tuple[int, str]] = {}  # of those that start in one place, the longest
+    tagged = False
     for end, (length, is_base, label) in search.iter(plain):
         if is_base:
-            starts.append(plain.count(" ", 0, end - length - 1))
-            base.add(label)
-        if label:
-            labels.add(label)
-            score = max(score, 0.9 if is_base else 0.8)
-            permissive = permissive is not False and label.startswith(PERMISSIVE)
-        elif not is_base:
-            for found in filter(None, (evaluate(postfix(x)) for x in _TAGGED.findall(text))):
-                labels |= found[0]
-                score, permissive = 1.0, permissive is not False and found[1]
-    joined = [",".join(sorted(x)) for x in (base, labels)]
+            base.append((end - length - 1, label))
+        elif label:
+            notices[end - length] = length, label  # a longer one ends, and comes, later
+        else:
+            tagged = True
+    found = {label for _, label in base} | {label for _, label in notices.values()}
+    expressions = [x for x in map(evaluate, map(postfix, set(_TAGGED.findall(text)))) if x] if tagged else []
+    labels = found.union(*(names for names, _ in expressions))
+    if labels != {RESERVED_LABEL}:
+        found.discard(RESERVED_LABEL)
+        labels.discard(RESERVED_LABEL)
+    score = 1.0 if expressions else 0.9 if base else 0.8 if labels else 0.0
+    permissive = all(map(PERMISSIVE.match, found)) and all(allowed for _, allowed in expressions) if labels else None
+    starts: list[int] = []
+    if base:
+        blanks = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), dtype=np.uint8) == 32)
+        starts = np.searchsorted(blanks, [at for at, _ in base]).tolist()
+    joined = [",".join(sorted(x)) for x in ({label for _, label in base}, labels)]
     return len(words), len(starts), min(starts, default=None), max(starts, default=None), *joined, score, permissive
 
 

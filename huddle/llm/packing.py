@@ -45,7 +45,7 @@ class WordEncoder:
     def _encode(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         core = text.rstrip(".,")
-        if len(core) < len(text) and core[-1:].isalpha():  # a sentence's end is a token of its own
+        if len(core) < len(text) and core[-1:].isascii() and core[-1:].isalpha():  # a sentence's end is a token of its own
             return self.one(core.encode()) + self.one(text[len(core) :].encode())
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
@@ -103,9 +103,11 @@ def assign(lengths: list[int], capacity: int = CAPACITY, quadratic: float = QUAD
     return out
 
 
-def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, checksums: bool = False) -> DataFrame:
     """A row per piece of a document, with its token ids and its place in a sequence.
 
+    With ``checksums``, ``ids_crc32`` stands for ``ids``: the CRC-32 of the ids as little-endian 32-bit numbers.
+
     A document is its ids followed by ``END``; a null or empty text is ``END`` alone. ``start`` counts
     the document's ids before the piece, ``offset`` those before it in its sequence. A document
     longer than a window is packed in several. Sequence ids are unique, not consecutive.
@@ -118,7 +120,11 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
         for k in range(0, len(rows), 2000):
             part = rows[k : k + 2000]
             tokens = [texts[d][at : at + n] for d, at, n, _, _ in part]
-            ends = np.cumsum([0] + [r[2] for r in part], dtype=np.int32)
+            if checksums:
+                last = pa.array([zlib.crc32(t.astype("<u4", copy=False).tobytes()) for t in tokens], pa.int64())
+            else:
+                ends = np.cumsum([0] + [r[2] for r in part], dtype=np.int32)
+                last = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([ids[r[0]] for r in part], pa.int64()),
@@ -127,9 +133,9 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
                     pa.array([base[r[0]][1] for r in part], pa.int64()),
                     pa.array([first + r[3] for r in part], pa.int64()),
                     pa.array([r[4] for r in part], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).astype(np.int32))),
+                    last,
                 ],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+                [c.split()[0] for c in schema.split(", ")],
             )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,28 +157,14 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
         if ids:
             yield from window(ids, texts, base, first)
 
-    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, " + ("ids_crc32 long" if checksums else "ids array<int>")
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Replaces ``ids`` by ``ids_crc32``: the CRC-32 of the ids as little-endian 32-bit numbers."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            values = [zlib.crc32(x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for x in b["ids"]]
-            columns = [b[c] for c in order[:3]] + [pa.array(values, pa.int64())] + [b[c] for c in order[3:]]
-            yield pa.RecordBatch.from_arrays(columns, [*order[:3], "ids_crc32", *order[3:]])
-
-    order = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return pieces.mapInArrow(run, schema)
-
-
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed, each piece with a checksum of its ids. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return with_checksums(packed(docs, tokenizer_file(tokenizer_dir)))
+    return packed(docs, tokenizer_file(tokenizer_dir), checksums=True)
 
 
 def tokenizer_file(folder: str | None = None) -> str:

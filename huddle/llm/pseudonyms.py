@@ -3,13 +3,16 @@
 Numbers and dates are permuted with a keyed Feistel network inside their format: a card number
 stays a card number with a right check digit, a date a date, an address four octets, and a phone
 number keeps its country code. Equal values get equal pseudonyms everywhere, so documents stay
-linked, and only the key's holder can undo them. Only numbers with a right check digit count as card
-numbers and only days of the calendar as dates; order numbers, times and the like stay as they are. Mail addresses and secret tokens, which have no
+linked, and only the key's holder can undo them. Card numbers need known first digits, a usual grouping
+and a right check digit, and dates must be days of the calendar; tables of numbers, order numbers, times
+and the like stay as they are. Mail addresses and secret tokens, which have no
 such order, are replaced by keyed digests of the same kind.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ ROUNDS = 8
 KEY_SETTING = "spark.huddle.pseudonym.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-MAIL = r"(?<![\w\p{L}\p{M}.+-])[\w\p{L}\p{M}.+-]++@[\w\p{L}\p{M}-]+(?:\.[\w\p{L}\p{M}-]+)+"
+MAIL = r"(?<![\w\p{L}\p{M}.+-])[\w\p{L}\p{M}.+-]++@[\w\p{L}\p{M}-]++(?:\.[\w\p{L}\p{M}-]++)++"
 SECRET = r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{25,64}(?![0-9A-Za-z])"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
@@ -28,13 +31,17 @@ _GAP = rf"(?:[ .()/-]{{1,2}}(?!{DATE}|{SHORT_DATE}))?"
 #: A plus sign and 8 to 15 digits in any groups; French and Spanish numbers have 9 after the country code.
 ABROAD = rf"(?<![\w+])\+(?:3[34](?:{_GAP}\d){{9}}|[1-9](?:{_GAP}\d){{7,14}})(?!\d)"
 COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-PHONE = r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+_BARE = r"(?:\d{1,3} ?)?\d{3} \d{3} \d{4}"
+#: Ten digits in three groups; with blanks alone, no more numbers may stand beside, as in a table.
+PHONE = rf"(?<![\w+])(?!{_BARE} \d|(?<=\d ){_BARE}(?!\d))\+?\d{{0,3}}[ .-]?\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-_OTHERS = "|".join([MAIL, SECRET, ADDRESS, DATE, SHORT_DATE, NATIONAL, PHONE, ABROAD])
-#: Groups of digits up to the next other value; card numbers are looked for inside.
-DIGITS = rf"(?<![\d.])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{_OTHERS})\d++)*+"
-VALUE = f"{_OTHERS}|{DIGITS}"
-CARD_GROUPS = 5
+#: 4-4-4-4 digits with no further group of four beside; 4-6-5 and 4-6-4 with no digits beside.
+_FOURS = "|".join(rf"\d{{4}}(?:{gap}\d{{4}}){{3}}" for gap in " -")
+_SIXES = "|".join(rf"3\d{{3}}{gap}\d{{6}}{gap}\d{{4,5}}" for gap in " -")
+_GROUPED = rf"(?<!(?<!\d)\d{{4}}[ -])(?:{_FOURS})(?![ -]\d{{4}}(?!\d))|(?<!\d[ -])(?:{_SIXES})(?![ -]\d)"
+#: 13 to 19 digits in one or in groups, with the first digits of the card networks.
+CARD = rf"(?<![\d.])(?=4|2[2-7]|3[04-8]|5[0-8]|6)(?:\d{{13,19}}+|{_GROUPED})(?!\d)"
+VALUE = "|".join([MAIL, SECRET, ADDRESS, DATE, SHORT_DATE, NATIONAL, CARD, PHONE, ABROAD])
 
 
 def _feistel(left: Column, right: Column, n_left: Column, n_right: Column, key: str, kind: str) -> Column:
@@ -104,34 +111,6 @@ def _refilled(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), char), "")
 
 
-def _cards(run: Column, key: str) -> Column:
-    """Groups of digits with the card numbers among them replaced, as ``text``, and their number ``n``.
-
-    A card number is all of the groups or up to ``CARD_GROUPS`` of them. From the left, the longest
-    is taken, so that one beside other numbers is found as well.
-    """
-
-    def replaced(groups: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            def joined(n: Column) -> Column:
-                return F.array_join(F.slice(groups, i, n), "")
-
-            def fits(n: Column) -> Column:
-                return ((n <= CARD_GROUPS) | (n == F.size(groups))) & _let(_digits(joined(n)), _is_card)
-
-            def taken(n: Column) -> Column:
-                new = F.when(n > 0, _refilled(joined(n), _card(_digits(joined(n)), key))).otherwise(groups[i - 1])
-                return F.struct(F.concat(state["text"], new).alias("text"), (state["n"] + (n > 0).cast("int")).alias("n"), (i + F.greatest(n, F.lit(1))).alias("next"))
-
-            lengths = F.sequence(F.lit(1), F.least(F.size(groups) - i + 1, F.lit(19)))
-            return F.when(i < state["next"], state).otherwise(_let(F.coalesce(F.array_max(F.filter(lengths, fits)), F.lit(0)), taken))
-
-        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(1).alias("next"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
-
-    return _let(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
-
-
 def _date(value: Column, key: str) -> Column:
     """A day permuted among the 17 * 4297 days from 1900 to 2099, written like ``value``; null for what is no day.
 
@@ -181,9 +160,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(ADDRESS), one(_address(value, key)))
         .when(whole(f"{DATE}|{SHORT_DATE}"), _let(_date(value, key), one))
         .when(whole(NATIONAL), one(_refilled(value, _permuted_digits(digits, key, "national"))))
+        .when(whole(CARD), one(F.when(_is_card(digits), _refilled(value, _card(digits, key)))))
         .when(whole(PHONE), one(_refilled(value, phone)))
-        .when(whole(ABROAD), one(_refilled(value, abroad)))
-        .otherwise(_cards(value, key))
+        .otherwise(one(_refilled(value, abroad)))
     )
 
 
@@ -195,16 +174,22 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     text, pattern = F.col("text"), F.lit(VALUE)
     found = F.when(text.rlike(r"[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0)))
-    rows = docs.withColumn("_found", F.transform(found, lambda v: pseudonym(v, key)))
+    name = "found"
+    while name in docs.columns:
+        name += "_"
+    rows = docs.withColumn(name, F.transform(found, lambda v: pseudonym(v, key)))
     between = F.split(text, VALUE, -1)
-    new = F.array_join(F.zip_with(between, "_found", lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "")
-    count = F.coalesce(F.aggregate("_found", F.lit(0).cast("long"), lambda n, v: n + v["n"]), F.lit(0))
-    return rows.withColumns({"text": F.when(count > 0, new).otherwise(text), "n_values": count.cast("long")}).drop("_found")
+    new = F.array_join(F.zip_with(between, name, lambda a, b: F.concat(a, F.coalesce(b["text"], F.lit("")))), "")
+    count = F.coalesce(F.aggregate(name, F.lit(0).cast("long"), lambda n, v: n + v["n"]), F.lit(0))
+    return rows.withColumns({"text": F.when(count > 0, new).otherwise(text), "n_values": count.cast("long")}).drop(name)
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key in the session's setting ``spark.huddle.pseudonym.key``; without one, a public key for trials."""
-    return spark.conf.get(KEY_SETTING, "not-secret")
+    """The key in the session's setting ``spark.huddle.pseudonym.key``; without one, a new secret key.
+
+    Pseudonyms of a new key are linked within one run, and nobody can undo them.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

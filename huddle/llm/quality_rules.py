@@ -167,6 +167,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the rules keep, unchanged. Cutoffs come from the labelled ones among them."""
-    rows = measured(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
-    cutoffs = certified_cutoffs(rows, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return measured(docs).where(verdict(cutoffs)).select(docs.columns)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id", "quality").distinct()
+    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    cutoffs = certified_cutoffs(measured(labelled), labels)
+    own = {c: f"own {c}" for c in docs.columns if c in MEASURES}
+    return measured(docs.withColumnsRenamed(own)).where(verdict(cutoffs)).select([F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -193,6 +194,34 @@ def test_license_expressions():
     assert licenses.evaluate(licenses.postfix("MIT OR")) == ({"mit"}, True)
 
 
+def test_notices_of_open_licenses(spark):
+    search = licenses.automaton()
+    # Made-up notices.
+    bsd = "Copyright X. All rights reserved. Redistribution and use in source and binary forms, with or without"
+    assert licenses.scan(bsd, search)[5:] == ("bsd", 0.8, True)
+    assert licenses.scan("(c) X. All rights reserved.", search)[5:] == ("proprietary", 0.8, False)
+    assert licenses.scan("Creative Commons Attribution-NonCommercial 4.0", search)[5:] == ("cc-by-nc", 0.8, False)
+    assert licenses.scan("All rights reserved. SPDX-License-Identifier: MIT", search)[5:] == ("mit", 1.0, True)
+    many = "SPDX-License-Identifier: MIT OR x\nUnder the MIT license. " * 20_000
+    begun = time.monotonic()
+    words, places, first, last, *_ = licenses.scan(many, search)
+    assert (words, places, first, last) == (200_000, 20_000, 6, 199_996)
+    assert time.monotonic() - begun < 2
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert licenses.license_scan(empty).count() == 0
+
+
+def test_every_letter_before_a_full_stop():
+    from tokenizers import Tokenizer
+
+    path = packing.tokenizer_file(os.environ["TOKENIZER_DIR"])
+    known, own = Tokenizer.from_file(path), packing.WordEncoder(path)
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 <= c <= 0x9FFF and not 0xAC00 <= c <= 0xD7A3 and c < 0x1E000]
+    words = [f"ab{letter}{mark}" for letter in letters for mark in ".,"]
+    for word, expected in zip(words, known.encode_batch(words, add_special_tokens=False), strict=True):
+        assert own.encode(word).tolist() == expected.ids, word
+
+
 def test_packing_round_trip(docs, odd):
     from tokenizers import Tokenizer
 
@@ -220,9 +249,9 @@ def test_packing_round_trip(docs, odd):
 
 def test_checksums(odd):
     path = packing.tokenizer_file(os.environ["TOKENIZER_DIR"])
-    pieces = packing.packed(odd, path)
-    expected = sorted((r.sequence_id, r.offset, zlib.crc32(np.array(r.ids, dtype="<u4").tobytes())) for r in pieces.collect())
-    assert sorted((r.sequence_id, r.offset, r.ids_crc32) for r in packing.with_checksums(pieces).collect()) == expected
+    expected = sorted((r.sequence_id, r.offset, zlib.crc32(np.array(r.ids, dtype="<u4").tobytes())) for r in packing.packed(odd, path).collect())
+    assert sorted((r.sequence_id, r.offset, r.ids_crc32) for r in packing.packed(odd, path, checksums=True).collect()) == expected
+    assert packing.packed(odd.limit(0), path).count() == 0
 
 
 def test_assign_balances_cost():
@@ -336,6 +365,26 @@ def test_pseudonyms_of_other_countries(spark):
             assert value[0] != "+" or new[:3] == value[:3]
 
 
+def test_pseudonyms_of_long_texts(spark):
+    # Made-up texts: a number table, a dotted string that looks like a mail address, and a megabyte of numbers.
+    drawn = np.random.default_rng(4)
+    table = "\n".join(" ".join(map(str, row)) for row in drawn.integers(100, 1000, (4000, 8)))
+    fours = "\n".join(" ".join(map(str, row)) for row in drawn.integers(1000, 10000, (4000, 8)))
+    texts = [table, fours, "a@b" + ".c" * 50_000, " ".join(map(str, drawn.integers(10, 10**6, 150_000)))]
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, found long")
+    begun = time.monotonic()
+    found = pseudonyms.pseudonymised(rows, "k").orderBy("doc_id").collect()
+    assert time.monotonic() - begun < 60
+    assert [r.text == t for r, t in zip(found, texts, strict=True)] == [True, True, False, True]
+    assert re.fullmatch(r"user\.\w{16}@example\.com", found[2].text)
+    assert [r.found for r in found] == [0, 1, 2, 3]
+    assert pseudonyms.pseudonymised(rows.limit(0), "k").count() == 0
+
+
+def test_a_secret_key_is_drawn(spark):
+    assert pseudonyms.secret_key(spark) != pseudonyms.secret_key(spark)
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(10_000).select(pseudonyms._permuted_digits(F.lpad(F.col("id").cast("string"), 4, F.lit("0")), "k", "t").alias("p"))
     assert rows.distinct().count() == 10_000
