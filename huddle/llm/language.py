@@ -21,7 +21,6 @@ from huddle.llm.words import slices
 from huddle.session import ship_package
 
 FEATURES = 2048
-LETTER = re.compile(r"[^\W\d_]")
 MOST_ROWS = 4_000
 LEAST_ROWS = 50
 UNKNOWN = "und"
@@ -139,7 +138,7 @@ def predicted(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFra
         known = shared.value
         for part in slices(batches):
             texts = part["text"].to_pylist()
-            lettered = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+            lettered = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
             names, score, close = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             for at in range(0, len(lettered), 512):
                 rows = lettered[at : at + 512]

@@ -16,6 +16,8 @@ import hashlib
 import json
 import struct
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
+from itertools import count
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +30,8 @@ from huddle.session import run_dir, ship_package
 LEAST_SHARED = 1000
 FRAME_BYTES = 256_000
 BUNDLE_BYTES = 16_000_000
+#: The public name of revisits with an unchanged payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SKIPPED = 0x184D2A5E
 _INDEX = 0x184D2A5D
 _SEEKABLE = 0x8F92EAB1
@@ -72,13 +76,19 @@ def read_record(bundle: bytes, record_id: str) -> bytes:
     return zstandard.decompress(bundle[at : at + size], max_output_size=full)[offset : offset + length]
 
 
-def record(page: dict) -> bytes:
-    """A WARC record. A revisit names the page whose payload it repeats and has none of its own."""
+def record_id(page_id: int | None, digest: str, copy: int = 0) -> str:
+    """The id of a page's record; ``copy`` counts earlier rows of the same page."""
+    return f"<urn:sha1:{hashlib.sha1(f'{page_id}|{digest}|{copy}'.encode()).hexdigest()}>"
+
+
+def record(page: dict, written: str) -> bytes:
+    """A WARC record of the time ``written``. A revisit names the record whose payload it repeats and has none of its own."""
     payload = b"" if page["refers_to"] is not None else page["payload"]
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if page['refers_to'] is None else 'revisit'}",
         f"WARC-Record-ID: {page['record_id']}",
+        f"WARC-Date: {written}",
         f"WARC-Payload-Digest: sha1:{page['digest']}",
         f"X-Payload-Length: {page['size']}",
         "Content-Type: text/html; charset=utf-8",
@@ -89,6 +99,8 @@ def record(page: dict) -> bytes:
     if page["page_id"] is not None:
         head.append(f"X-Page-ID: {page['page_id']}")
     if page["refers_to"] is not None:
+        head.append(f"WARC-Profile: {SAME_PAYLOAD}")
+        head.append(f"WARC-Refers-To: {record_id(page['refers_to'], page['digest'])}")
         head.append(f"X-Refers-To-Page: {page['refers_to']}")
     return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
@@ -117,10 +129,11 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, path: str) -> None:
     """Writes the pages as bundles of about ``BUNDLE_BYTES`` below the new folder ``path``."""
     ship_package(pages.sparkSession)
+    written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
-        frames, index, raw, size, serial = [], {}, bytearray(), 0, 0
+        frames, index, raw, size = [], {}, bytearray(), 0
 
         def close_frame() -> int:
             if not raw:
@@ -137,10 +150,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
         for part in slices(batches, "payload"):
             for page in part.to_pylist():
-                seed = f"{page['page_id']}|{page['url']}|{page['digest']}|{serial}"
-                serial += 1
-                page["record_id"] = f"<urn:sha1:{hashlib.sha1(seed.encode()).hexdigest()}>"
-                made = record(page)
+                names = (record_id(page["page_id"], page["digest"], copy) for copy in count())
+                page["record_id"] = next(name for name in names if name not in index)
+                made = record(page, written)
                 index[page["record_id"]] = (len(frames), len(raw), len(made))
                 raw += made
                 if len(raw) >= FRAME_BYTES:

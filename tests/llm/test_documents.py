@@ -289,6 +289,8 @@ def test_languages_held_out(spark, sf01, odd):
     found = {r.doc_id: r for r in language.predicted(odd, model, ["doc_id"]).collect()}
     assert [found[i].lang_pred for i in (0, 1, 2)] == ["und"] * 3
     assert all(0 <= r.score <= 1 for r in found.values())
+    signs = odd.sparkSession.createDataFrame([(1, "½ ² 12"), (2, "½ a")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.predicted(signs, model, ["doc_id"]).orderBy("doc_id").collect()] == [True, False]
     assert language.codewords(9).shape[0] == 9
 
 

@@ -6,6 +6,7 @@ import hashlib
 import io
 import tempfile
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import zstandard
@@ -46,6 +47,25 @@ def test_a_record_is_found_by_its_frame(spark, sf01):
     assert whole.count(b"WARC/1.1\r\n") == len(index)
 
 
+def test_records_have_the_required_headers(spark):
+    # Made-up pages; two of them share a payload.
+    pages = spark.createDataFrame([(1, "http://a/", "x" * 2000), (2, "http://b/", "x" * 2000), (2, "http://b/", "x" * 2000), (3, None, None)], "page_id long, url string, html string")
+    path = tempfile.mkdtemp(prefix="archives-") + "/new"
+    warc.write_archives(pages.coalesce(1), path)
+    found = []
+    for file in spark.read.format("binaryFile").load(path).collect():
+        bundle = bytes(file["content"])
+        found += [warc.parse(warc.read_record(bundle, name)) for name in warc.read_index(bundle)]
+    assert len(found) == 4
+    responses = {h["WARC-Record-ID"]: h for h, _ in found if h["WARC-Type"] == "response"}
+    for headers, payload in found:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= headers.keys()
+        assert datetime.fromisoformat(headers["WARC-Date"]).tzinfo
+        if headers["WARC-Type"] == "revisit":
+            assert headers["WARC-Profile"].endswith("identical-payload-digest") and not payload
+            assert responses[headers["WARC-Refers-To"]]["X-Page-ID"] == "2"
+
+
 def test_neighbours_recall(spark, sf01):
     vectors = spark.read.parquet(f"{sf01}/embeddings.parquet")
     known = {r.vec_id: np.array(r.embedding) for r in vectors.collect()}
