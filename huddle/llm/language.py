@@ -8,7 +8,6 @@ nearly as close, the answer is marked as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 

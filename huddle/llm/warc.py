@@ -15,9 +15,9 @@ from __future__ import annotations
 import hashlib
 import json
 import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import count
 
 import pyarrow as pa
 import zstandard
@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
-        frames, index, raw, size = [], {}, bytearray(), 0
+        frames, index, copies, raw, size = [], {}, Counter(), bytearray(), 0
 
         def close_frame() -> int:
             if not raw:
@@ -146,12 +146,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
             content = bundled(frames, index)
             frames.clear()
             index.clear()
+            copies.clear()
             return pa.RecordBatch.from_arrays([pa.array([content[:-1]], pa.binary())], ["value"])
 
         for part in slices(batches, "payload"):
             for page in part.to_pylist():
-                names = (record_id(page["page_id"], page["digest"], copy) for copy in count())
-                page["record_id"] = next(name for name in names if name not in index)
+                key = page["page_id"], page["digest"]
+                page["record_id"] = record_id(*key, copies[key])
+                copies[key] += 1
                 made = record(page, written)
                 index[page["record_id"]] = (len(frames), len(raw), len(made))
                 raw += made
