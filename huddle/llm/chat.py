@@ -6,16 +6,17 @@ assistant and the others as named users. A mask marks the turns to learn from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TURNS = 64
+MOST_TURNS = 1000
 
 
-def perspectives(turns: DataFrame) -> DataFrame:
-    """Dialogues by ``conv_id`` and ``speaker``, in blocks of ``TURNS`` turn numbers, so that no conversation is too long.
+def perspectives(turns: DataFrame, most_turns: int = MOST_TURNS) -> DataFrame:
+    """Dialogues by ``conv_id`` and ``speaker``.
 
-    ``block`` orders the blocks of a dialogue. ``messages`` has each turn's role, name, text and mask;
+    A conversation of more than ``most_turns`` turns comes in parts of that many, numbered by ``block`` from 0,
+    so that none is too long for a row; all others are whole. ``messages`` has each turn's role, name, text and mask;
     ``text`` joins them, and ``mask`` has the start and length, in characters of ``text``, of what the
     speaker said. A row repeated in all of conversation, turn, role and text is said once; other rows
     with equal turns go by role and text. Null texts are empty, null roles are ``unknown``, null
@@ -23,8 +24,9 @@ def perspectives(turns: DataFrame) -> DataFrame:
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     speakers = said.select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker")).distinct()
-    block = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(-1)).alias("block")
-    blocks = said.groupBy("conv_id", block).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    placed = said.withColumn("block", F.floor((place - 1) / most_turns))
+    blocks = placed.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
 
     def own(t: Column) -> Column:
         return t["role"] == F.col("speaker")

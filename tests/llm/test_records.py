@@ -101,8 +101,29 @@ def test_every_speaker_is_assistant_once(spark):
     # Made-up chat turns.
     rows = [(1, 0, "ann", "hi"), (1, 1, "bob", "hello"), (1, 1, "bob", "hello"), (1, 70, None, None), (None, None, "eve", "x")]
     found = {(r.conv_id, r.speaker, r.block): r for r in chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(found) == {(1, s, b) for s in ("ann", "bob", "unknown") for b in (0, 1)} | {(None, "eve", -1)}
+    assert set(found) == {(1, s, 0) for s in ("ann", "bob", "unknown")} | {(None, "eve", 0)}
     bob = found[1, "bob", 0]
-    assert bob.text == "<|user ann|>\nhi\n<|assistant|>\nhello\n"
+    assert bob.text == "<|user ann|>\nhi\n<|assistant|>\nhello\n<|user unknown|>\n\n"
     assert [bob.text[m.start : m.start + m.length] for m in bob["mask"]] == ["hello"]
-    assert [m["mask"] for m in bob.messages] == [False, True]
+    assert [m["mask"] for m in bob.messages] == [False, True, False]
+
+
+def test_perspectives_of_all_conversations(spark, sf01):
+    table = spark.read.parquet(f"{sf01}/conversations.parquet")
+    said = defaultdict(set)
+    for r in table.collect():
+        said[r.conv_id].add((r.turn, r.role or "unknown", r.text or ""))
+    for most, found in ((1000, chat.conversation_perspectives(spark, sf01)), (3, chat.perspectives(table, 3))):
+        expected = {}
+        for conv, turns in said.items():
+            order = sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1].encode(), t[2].encode()))
+            for at in range(0, len(order), most):
+                for speaker in {t[1] for t in order}:
+                    text, mask = "", []
+                    for _, role, words in order[at : at + most]:
+                        text += "<|assistant|>\n" if role == speaker else f"<|user {role}|>\n"
+                        mask += [(len(text), len(words))] * (role == speaker)
+                        text += words + "\n"
+                    expected[conv, speaker, at // most] = text, mask
+        assert {(r.conv_id, r.speaker, r.block): (r.text, [tuple(m) for m in r["mask"]]) for r in found.collect()} == expected
+    assert chat.perspectives(table.limit(0)).count() == 0
