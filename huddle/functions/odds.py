@@ -47,7 +47,9 @@ def percent_text(x: str | Column) -> Column:
     """
     v = to_percent(x)
     rounded = F.bround(v, 1)
-    text = F.when((v < 0) & (rounded == 0), F.lit("-0.0")).otherwise(rounded.cast("string"))
+    plain = F.when(F.abs(rounded) < 1e7, rounded.cast("string")).otherwise(
+        F.coalesce(rounded.try_cast("decimal(38,1)").cast("string"), rounded.cast("string")))
+    text = F.when((v < 0) & (rounded == 0), F.lit("-0.0")).otherwise(plain)
     return F.when(v.isNotNull(), F.concat(text, F.lit("%")))
 
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.ml.classification import (MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,18 @@ def fit_mlp(fit_rows: DataFrame, validation_rows: DataFrame, seed: int = DEFAULT
     return best[1], best[2]
 
 
+def fit_calibration(rows: DataFrame, forecast: str, outcome: str) -> IsotonicRegressionModel:
+    """The non-decreasing function of ``forecast`` with the least squared error to ``outcome``."""
+    cols = rows.select(F.col(forecast).alias("forecast"), F.col(outcome).cast("double").alias("outcome"))
+    return IsotonicRegression(featuresCol="forecast", labelCol="outcome").fit(cols)
+
+
+def calibrated(calibration: IsotonicRegressionModel, rows: DataFrame, forecast: str,
+               name: str = "calibrated_prob") -> DataFrame:
+    """``rows`` with the corrected ``forecast`` as column ``name``."""
+    return calibration.setFeaturesCol(forecast).setPredictionCol(name).transform(rows)
+
+
 # ---------------------------------------------------------------- ReLU network
 
 HISTORY_SCHEMA = "epoch int, loss double, auc double, val_loss double, val_auc double"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.plays import is_play, passer, success
-from huddle.operators import games
+from huddle.operators import drives, games
 from huddle.plans.games import reg_current_plays
 from huddle.sources.plays import current_plays, regular_season
 from huddle.sources.tables import read_table
@@ -192,3 +192,9 @@ def distinct_teams_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return (plays.groupBy("league_id", "season")
             .agg(F.approx_count_distinct("game_id", rsd).alias("games_approx"),
                  F.approx_count_distinct("team", rsd).alias("teams_approx")))
+
+
+def drive_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How drives end from each down and field position of the regular season, over all leagues."""
+    columns = ["game_id", "play_id", "season_type", "posteam", "play_type", "down", "yardline_100", "qtr", "ingested_at"]
+    return drives.outcome_chances(drives.followers(reg_current_plays(spark, data_dir, columns)))

@@ -35,8 +35,11 @@ def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular-season games with both sides' statistics."""
-    rollup = games.game_rollup(reg_current_plays(spark, data_dir))
+    """Regular-season games with both sides' statistics.
+
+    The rollup per game and team is stored, so the plays are read and shuffled once.
+    """
+    rollup = games.game_rollup(reg_current_plays(spark, data_dir)).checkpoint(eager=True)
     return games.game_table(games.summary_from_rollup(rollup), games.stats_from_rollup(rollup))
 
 

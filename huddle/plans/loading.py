@@ -92,14 +92,21 @@ def backfill_into(spark: SparkSession, plays: DataFrame, table_path: str,
                   seasons: Iterable[int]) -> DataFrame:
     """Rebuild the chosen seasons of a stored table; other seasons stay as they are.
 
-    Dynamic partition overwrite replaces exactly the ``(league_id, season)``
-    partitions the rebuilt rows fall into.
+    Dynamic partition overwrite replaces exactly the ``(league_id, season)`` partitions the written
+    rows fall into. A stored partition without any rebuilt play gets an empty file in its place, so that
+    its old rows go as well.
     """
-    rebuilt = in_seasons(current_plays(plays), seasons)
-    clustered_for_write(rebuilt.select(*PLAY_COLUMNS)).write.mode("overwrite") \
+    chosen = sorted({int(s) for s in seasons})
+    stored = in_seasons(read_stored_plays(spark, table_path), chosen).select(*PLAY_PARTITIONS).distinct()
+    rebuilt = in_seasons(current_plays(plays), chosen).select(*PLAY_COLUMNS)
+    gone = stored.join(rebuilt, PLAY_PARTITIONS, "left_anti").collect()  # a row per league and season at most
+    clustered_for_write(rebuilt).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*PLAY_PARTITIONS).parquet(table_path)
-    return in_seasons(read_stored_plays(spark, table_path), seasons)
+    for part in gone:
+        folder = "/".join(f"{c}={part[c]}" for c in PLAY_PARTITIONS)
+        rebuilt.drop(*PLAY_PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{table_path}/{folder}")
+    return in_seasons(read_stored_plays(spark, table_path), chosen)
 
 
 def backfill_seasons(spark: SparkSession, data_dir: str,

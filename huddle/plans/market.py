@@ -92,6 +92,14 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "home_price", "away_price", "polled_at")
 
 
+def best_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best price in force on each side of a game at every moment before kickoff.
+
+    ``total_implied`` below 1 means that backing both sides at these prices wins for certain.
+    """
+    return odds.best_in_force(odds.timed_quotes(elements(spark, data_dir)))
+
+
 def bookmaker_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overround of each bookmaker's quote: implied probabilities minus one."""
     prices = book_prices(spark, data_dir)

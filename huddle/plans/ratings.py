@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huddle.operators import elo, metrics
+from huddle.operators import elo, margins, metrics, victories
 from huddle.plans.games import elo_history, game_summary
 from huddle.session import run_dir
 from huddle.sources.tables import write_parquet
@@ -61,6 +61,16 @@ def elo_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.row_number().over(order) == 1).alias("best"))
 
 
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's strength in points per season, adjusted for its opponents and for home advantage."""
+    return margins.adjusted_ratings(game_summary(spark, data_dir))
+
+
+def victory_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's score per season from whom it beat; wins over winning teams count most."""
+    return victories.victory_scores(game_summary(spark, data_dir))
+
+
 def power_rankings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Top teams of each league by current Elo (ties by team code)."""
     ratings = elo.current_elo(elo_history(spark, data_dir))

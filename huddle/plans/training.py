@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions.odds import implied_probability
 from huddle.operators import elo, features, form, games, metrics, model
-from huddle.plans.games import reg_current_plays
+from huddle.plans.games import game_table, reg_current_plays
 from huddle.plans.market import linked_closing_prices
 from huddle.session import run_dir
+from huddle.sources.plays import current_plays, read_plays_csv, regular_season
 from huddle.sources.tables import read_stored, write_parquet
 
 
@@ -61,8 +63,7 @@ def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the team form table."""
-    reg = reg_current_plays(spark, data_dir)
-    table = games.game_table(games.game_summary(reg), games.team_game_stats(reg))
+    table = game_table(spark, data_dir)
     path = f"{run_dir(spark, 'team_form')}/team_form"
     write_parquet(form.team_form(games.team_games(table)), path)
     return spark.read.parquet(path).select(*form.TEAM_FORM_COLUMNS)
@@ -70,8 +71,7 @@ def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_form_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store team form whose means restart each season, to compare with ``team_form``."""
-    reg = reg_current_plays(spark, data_dir)
-    table = games.game_table(games.game_summary(reg), games.team_game_stats(reg))
+    table = game_table(spark, data_dir)
     seasons = table.select("game_id", "season")
     rows = games.team_games(table).join(seasons, "game_id")
     path = f"{run_dir(spark, 'team_form_by_season')}/team_form"
@@ -81,8 +81,7 @@ def team_form_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defensive_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each team's defence allowed over its three games before each regular-season game."""
-    reg = reg_current_plays(spark, data_dir)
-    return form.defensive_form(games.game_table(games.game_summary(reg), games.team_game_stats(reg)))
+    return form.defensive_form(game_table(spark, data_dir))
 
 
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,17 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_matrix(game_features(spark, data_dir))
 
 
+def features_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feature matrix from downloaded season files (header CSV with missing values as ``NA``).
+
+    The feature table is stored, as for plays that landed in the feed.
+    """
+    plays = current_plays(read_plays_csv(spark, path), games.GAME_PLAY_COLUMNS)
+    stored = f"{run_dir(spark, 'features_from_csv')}/features"
+    write_parquet(feature_table_from(regular_season(plays)), stored)
+    return features.feature_matrix(read_stored(spark, stored, features.FEATURE_TABLE_SCHEMA))
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit / validation / test assignment by time."""
     return features.time_split(game_features(spark, data_dir))
@@ -191,17 +201,17 @@ def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test games before saving and after reloading in a new session."""
+    """Score the test games before saving and after reloading the scaler, the model and the games in a new session."""
     prep, fitted = fit_and_save(spark, data_dir, "model_roundtrip")
     before = _scored_test(fitted, prep).select("game_id", F.col("home_win_prob").alias("p_before"))
+    write_parquet(prep.rows.filter(F.col("split") == "test").select("game_id", "features"), f"{prep.out_dir}/test_games")
     fresh = spark.newSession()
-    scaler = fresh.read.parquet(f"{prep.out_dir}/scaler")
-    means, sds = features.scaler_values(scaler)
-    reloaded = MultilayerPerceptronClassificationModel.load(f"{prep.out_dir}/model")
-    test = prep.rows.filter(F.col("split") == "test") \
-        .withColumn("scaled", features.scale(F.col("features"), means, sds))
-    after = model.mlp_probability(reloaded, test).select(
-        "game_id", F.col("home_win_prob").alias("p_after"))
+    means, sds = features.scaler_values(fresh.read.parquet(f"{prep.out_dir}/scaler"))
+    reader = MultilayerPerceptronClassificationModel.read().session(fresh)
+    test = fresh.read.parquet(f"{prep.out_dir}/test_games").withColumn("scaled", features.scale(F.col("features"), means, sds))
+    scored = model.mlp_probability(reader.load(f"{prep.out_dir}/model"), test)
+    write_parquet(scored.select("game_id", F.col("home_win_prob").alias("p_after")), f"{prep.out_dir}/rescored")
+    after = spark.read.parquet(f"{prep.out_dir}/rescored")
     return before.join(after, "game_id").withColumn(
         "same", F.abs(F.col("p_before") - F.col("p_after")) <= 1e-12)
 
@@ -214,6 +224,21 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                                     .withColumnRenamed("label", "y"))
 
 
+def calibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test games with the network's forecast and its correction to observed win rates.
+
+    The correction is the non-decreasing function that fits the validation games best; it runs straight
+    between their forecasts and stays constant beyond them. It is saved beside the model.
+    """
+    prep, fitted = fit_and_save(spark, data_dir, "calibrated_forecasts")
+    games_ = prep.rows.filter(F.col("split") != "fit")
+    scored = model.mlp_probability(fitted, games_, name="raw_prob").select(
+        "game_id", "split", F.col("label").alias("home_win"), "raw_prob").checkpoint(eager=True)
+    path = f"{prep.out_dir}/calibration"
+    model.fit_calibration(scored.filter(F.col("split") == "validation"), "raw_prob", "home_win").save(path)
+    return model.calibrated(IsotonicRegressionModel.load(path), scored, "raw_prob")
+
+
 def prepared(spark: SparkSession, data_dir: str, out: str) -> Prepared:
     """Store the feature table below ``out``, split and scaled."""
     return prepare(spark, store_feature_table(spark, data_dir, out), out)

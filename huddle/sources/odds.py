@@ -8,7 +8,7 @@ so one poll is always handled by one task and never shuffled for parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,8 +132,8 @@ def odds_quotes(elements: DataFrame) -> DataFrame:
         F.col("o")["name"].alias("outcome_name"), F.col("o")["price"].alias("price"))
 
 
-def book_prices(elements: DataFrame) -> DataFrame:
-    """One row per poll, game and bookmaker with both side prices.
+def book_prices(elements: DataFrame, *more: Column) -> DataFrame:
+    """One row per poll, game and bookmaker with both side prices, and ``more`` columns of the bookmaker ``b``.
 
     A side price is the first outcome of the bookmaker's first market whose
     name equals the side's name exactly; a bookmaker key repeated within a
@@ -150,7 +150,44 @@ def book_prices(elements: DataFrame) -> DataFrame:
         "away_team", F.col("book_pos").cast("int").alias("book_pos"),
         F.col("b")["key"].alias("bookmaker"),
         side_price(outcomes, F.col("home_team")).alias("home_price"),
-        side_price(outcomes, F.col("away_team")).alias("away_price"))
+        side_price(outcomes, F.col("away_team")).alias("away_price"), *more)
+
+
+def timed_quotes(elements: DataFrame) -> DataFrame:
+    """When each bookmaker's prices for a game came into force before kickoff: one row per such moment.
+
+    A quote starts at the bookmaker's own update time, or at the poll's where that is missing or
+    unreadable. Of quotes with the same start, the latest poll's counts. A bookmaker without outcomes
+    quotes nothing.
+    """
+    start = F.coalesce(F.try_to_timestamp(F.col("b")["last_update"]), F.col("polled_at")).alias("quoted_at")
+    outcomes = F.size(F.coalesce(first_market_outcomes(F.col("b")), F.array())).alias("outcomes")
+    quotes = book_prices(elements, start, outcomes).filter("outcomes > 0 and quoted_at < commence_time")
+    return latest_by(quotes.select("league_id", "odds_game_id", "bookmaker", "quoted_at", "polled_at", "poll_id", "home_price", "away_price"),
+                     ["league_id", "odds_game_id", "bookmaker", "quoted_at"])
+
+
+def best_in_force(quotes: DataFrame) -> DataFrame:
+    """The best price on each side at every moment when a bookmaker's quote for the game starts.
+
+    An as-of join of moments and quotes: each moment meets each bookmaker of the game, and one pass in
+    order of time carries that bookmaker's last quote forward. Rows grow with quotes times bookmakers, not with
+    pairs of quotes. ``quotes`` are those of ``timed_quotes``.
+    """
+    game = ["league_id", "odds_game_id"]
+    prices = F.struct(F.col("home_price").alias("home"), F.col("away_price").alias("away"))
+    moments = quotes.groupBy(*game, "quoted_at").agg(
+        F.map_from_entries(F.collect_list(F.struct("bookmaker", prices))).alias("changed"))
+    known = quotes.groupBy(*game).agg(F.collect_set("bookmaker").alias("known"))
+    each = moments.join(known, game).select(*game, "quoted_at", "changed", F.explode("known").alias("bookmaker"))
+    so_far = Window.partitionBy(*game, "bookmaker").orderBy("quoted_at").rowsBetween(Window.unboundedPreceding, 0)
+    held = each.select(*game, "quoted_at", F.last(F.try_element_at("changed", F.col("bookmaker")), ignorenulls=True).over(so_far).alias("p"))
+
+    def best(side: str) -> Column:
+        return F.max(F.when(F.col("p")[side] > 0, F.col("p")[side])).alias(f"best_{side}_price")
+
+    found = held.groupBy(*game, "quoted_at").agg(F.count("p").alias("books"), best("home"), best("away"))
+    return found.withColumn("total_implied", 1.0 / F.col("best_home_price") + 1.0 / F.col("best_away_price"))
 
 
 def team_codes(teams: DataFrame) -> DataFrame:

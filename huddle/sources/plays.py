@@ -7,8 +7,10 @@ version of a play is the one that landed last.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,23 +69,36 @@ def read_plays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_plays_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
-    """Read header CSV play files (missing values written as ``NA``).
+    """Read header CSV play files in which a bare ``NA`` is a missing value.
 
-    A CSV schema binds by position, so every column is read as text, selected
-    by name and then cast to its declared type; text that does not parse
-    becomes NULL, and a column the files lack is NULL throughout.
+    A quoted ``"NA"`` is text, such as a team's code, and quoted texts may hold line breaks.
+    Columns are found by name and cast to their declared types; text that does not parse becomes NULL,
+    and a column the files lack is NULL throughout. Each file is parsed by one task, in blocks.
     """
-    raw = (spark.read.option("header", True).option("nullValue", null_value)
-           .option("inferSchema", False).csv(path))
-    present = set(raw.columns)
-    return raw.select(*[
-        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in PLAY_SCHEMA.fields])
+    pin_utc(spark)
+    names = [f.name for f in PLAY_SCHEMA.fields]
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                if not len(content.as_buffer()):
+                    continue
+                yield from csv.open_csv(
+                    pa.BufferReader(content.as_buffer()),
+                    read_options=csv.ReadOptions(block_size=CSV_BLOCK_BYTES),
+                    parse_options=csv.ParseOptions(newlines_in_values=True),
+                    convert_options=csv.ConvertOptions(
+                        column_types=dict.fromkeys(names, pa.string()), include_columns=names, include_missing_columns=True,
+                        null_values=[null_value], strings_can_be_null=True, quoted_strings_can_be_null=False))
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    raw = files.mapInArrow(parse, ", ".join(f"`{n}` string" for n in names))
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in PLAY_SCHEMA.fields])
 
 
 MISSING = r"\N"
 CSV_ROWS_PER_FILE = 200_000
+CSV_BLOCK_BYTES = 8_000_000  # no record may be longer
 # U+FFFF is no character; the default there is NUL, which texts can hold and would lose.
 EXCHANGE_OPTIONS = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\uffff",
                     "nullValue": MISSING, "emptyValue": "",

@@ -35,6 +35,7 @@ QUERIES = {
     "resolve_teams": market.resolve_teams,
     "upcoming_slate": serving.upcoming_slate,
     "closing_lines": market.closing_lines,
+    "best_prices": market.best_prices,
     "bookmaker_margin": market.bookmaker_margin,
     "consensus_probability": market.consensus_probability,
     "odds_movement": market.odds_movement,
