@@ -328,7 +328,10 @@ def full_input_model(spark: SparkSession, data_dir: str, epochs: int = 50) -> Da
 
 def fit_relu_model_sharded(spark: SparkSession, data_dir: str, shards: int = 4,
                            epochs: int = 50) -> DataFrame:
-    """The same network trained over ``shards`` row shards with per-epoch averaging."""
+    """Train the ReLU/Adam network over a chosen number of row shards, with per-epoch averaging.
+
+    With the default number, the rows are those of ``fit_relu_model``.
+    """
     return fit_relu_model(spark, data_dir, epochs=epochs, shards=shards)
 
 
