@@ -303,3 +303,10 @@ def test_to_percent_coerces_text(spark):
     from huddle.functions.odds import to_percent
     df = spark.createDataFrame([("0.25",), ("oops",), (None,)], "x string")
     assert [r["p"] for r in df.select(to_percent("x").alias("p")).collect()] == [25.0, None, None]
+
+
+def test_very_large_percentages_are_plain_digits(spark):
+    from huddle.functions.odds import percent_text
+    df = spark.createDataFrame([(123456.789,), (1e9,), (-2.5e7,), (0.125,)], "x double")
+    assert [r["p"] for r in df.select(percent_text("x").alias("p")).collect()] == [
+        "12345678.9%", "100000000000.0%", "-2500000000.0%", "12.5%"]
