@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (MultilayerPerceptronClassificationModel,
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
+                                       MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -57,11 +58,14 @@ def fit_mlp(fit_rows: DataFrame, validation_rows: DataFrame, seed: int = DEFAULT
             iterations: Sequence[int] = MLP_ITERATIONS
             ) -> tuple[MultilayerPerceptronClassificationModel, int]:
     """Fit on the fit games; keep the iteration count with the least
-    validation cross-entropy (early stopping by monitoring)."""
+    validation cross-entropy (early stopping by monitoring).
+
+    One fit runs through all counts: each step resumes from the weights of the one before."""
     train = _ml_frame(fit_rows).cache()
-    best = None
-    for n in iterations:
-        model = mlp_estimator(n, seed).fit(train)
+    best = model = None
+    for done, n in zip((0, *iterations), iterations):
+        step = mlp_estimator(n - done, seed)
+        model = (step if model is None else step.setInitialWeights(model.weights)).fit(train)
         if validation_rows is None:
             best = (float("nan"), model, n)
             continue
@@ -74,6 +78,32 @@ def fit_mlp(fit_rows: DataFrame, validation_rows: DataFrame, seed: int = DEFAULT
     return best[1], best[2]
 
 
+MOST_TREES = 60
+
+
+def fit_boosted_trees(fit_rows: DataFrame, validation_rows: DataFrame, most_trees: int = MOST_TREES,
+                      seed: int = DEFAULT_SEED) -> GBTClassificationModel:
+    """Boosted trees on the unscaled inputs, as many as give the least validation loss.
+
+    Each tree corrects those before it, so a second fit of the chosen number repeats the first trees.
+    """
+    train = _ml_frame(fit_rows, "features").cache()
+    trees = GBTClassifier(maxIter=most_trees, maxDepth=3, stepSize=0.1, minInstancesPerNode=5, seed=seed,
+                          featuresCol="features_vec", labelCol="label_d", predictionCol="pred")
+    trees = trees.setProbabilityCol("prob_vec").setRawPredictionCol("raw_vec")
+    fitted = trees.fit(train)
+    if validation_rows.first() is not None:
+        losses = fitted.evaluateEachIteration(_ml_frame(validation_rows, "features"))
+        fitted = trees.setMaxIter(int(np.argmin(losses)) + 1).fit(train)
+    train.unpersist()
+    return fitted
+
+
+def tree_probability(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the trees' home-win probability."""
+    return mlp_probability(trees, rows, "features")
+
+
 def fit_calibration(rows: DataFrame, forecast: str, outcome: str) -> IsotonicRegressionModel:
     """The non-decreasing function of ``forecast`` with the least squared error to ``outcome``."""
     cols = rows.select(F.col(forecast).alias("forecast"), F.col(outcome).cast("double").alias("outcome"))

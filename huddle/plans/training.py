@@ -176,6 +176,15 @@ def fit_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
                          (1.0 - F.col("home_win_prob")).alias("away_win_prob"))
 
 
+def require_same_forecasts(before: DataFrame, after: DataFrame) -> None:
+    """Fail if a reloaded model forecasts any game differently than before it was saved."""
+    check = before.select("game_id", "home_win_prob").join(
+        after.select("game_id", F.col("home_win_prob").alias("p2")), "game_id")
+    mismatches = check.filter(F.abs(F.col("home_win_prob") - F.col("p2")) > 1e-12).count()
+    if mismatches:
+        raise RuntimeError(f"reloaded model differs on {mismatches} test games")
+
+
 def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job, ending with split sizes and test loss and AUC.
 
@@ -184,11 +193,7 @@ def train_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     prep, fitted = fit_and_save(spark, data_dir, "train_win_model")
     reloaded = MultilayerPerceptronClassificationModel.load(f"{prep.out_dir}/model")
     before = _scored_test(fitted, prep).select("game_id", "label", "home_win_prob")
-    after = _scored_test(reloaded, prep).select("game_id", F.col("home_win_prob").alias("p2"))
-    check = before.join(after, "game_id")
-    mismatches = check.filter(F.abs(F.col("home_win_prob") - F.col("p2")) > 1e-12).count()
-    if mismatches:
-        raise RuntimeError(f"reloaded model differs on {mismatches} test games")
+    require_same_forecasts(before, _scored_test(reloaded, prep))
     counts = prep.rows.groupBy().agg(
         F.sum((F.col("split") == "fit").cast("long")).alias("n_fit"),
         F.sum((F.col("split") == "validation").cast("long")).alias("n_validation"),
