@@ -40,7 +40,7 @@ def read_landed_polls(spark, path: str, league_id: int, sport_key: str) -> DataF
     its modification time the poll time, and a hash of its path the poll id,
     so the same validation and parsing apply as to the feed table.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
         F.lit(league_id).cast("bigint").alias("league_id"),
