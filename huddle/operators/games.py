@@ -56,6 +56,12 @@ SUMMARY_FIRST = ["season", "game_date", "home_team", "away_team"]
 SUMMARY_LAST = ["home_score", "away_score"]
 
 
+def summary_keys() -> list[Column]:
+    """Aggregates from which ``summary_from_rollup`` takes a game's teams, date and scores."""
+    return [*[_first_key(c).alias(f"_first_{c}") for c in SUMMARY_FIRST],
+            *[_last_key(c).alias(f"_last_{c}") for c in SUMMARY_LAST]]
+
+
 def game_rollup(reg_plays: DataFrame) -> DataFrame:
     """One pass over the plays: a row per ``(league_id, game_id, posteam)``.
 
@@ -75,8 +81,7 @@ def game_rollup(reg_plays: DataFrame) -> DataFrame:
                  F.avg("epa").alias("epa_per_play"),
                  F.avg("yards_gained").alias("yards_per_play"),
                  F.avg(success().cast("double")).alias("success_rate"),
-                 *[_first_key(c).alias(f"_first_{c}") for c in SUMMARY_FIRST],
-                 *[_last_key(c).alias(f"_last_{c}") for c in SUMMARY_LAST]))
+                 *summary_keys()))
 
 
 def stats_from_rollup(rollup: DataFrame) -> DataFrame:
@@ -85,13 +90,16 @@ def stats_from_rollup(rollup: DataFrame) -> DataFrame:
         "league_id", "game_id", F.col("posteam").alias("team"), *STAT_COLUMNS)
 
 
-def summary_from_rollup(rollup: DataFrame) -> DataFrame:
+def summary_from_rollup(rollup: DataFrame, *more: str) -> DataFrame:
     """One row per game: first non-NULL teams, season and date in clock
-    order, last non-NULL scores, margin and label."""
-    games = (rollup.groupBy("league_id", "game_id")
+    order, last non-NULL scores, margin and label.
+
+    With ``more`` grouping columns there is one row per game and their values.
+    """
+    games = (rollup.groupBy("league_id", "game_id", *more)
              .agg(*[F.min(f"_first_{c}")["v"].alias(c) for c in SUMMARY_FIRST],
                   *[F.max(f"_last_{c}")["v"].alias(c) for c in SUMMARY_LAST]))
-    return with_outcome(games).select(*SUMMARY_COLUMNS)
+    return with_outcome(games).select(*SUMMARY_COLUMNS, *more)
 
 
 def team_game_stats(reg_plays: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.plays import is_play, passer, success
-from huddle.operators import drives, games
+from huddle.operators import drives, games, passers
 from huddle.plans.games import reg_current_plays
 from huddle.sources.plays import current_plays, regular_season
 from huddle.sources.tables import read_table
@@ -89,6 +89,13 @@ def passer_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("epa").alias("epa_per_attempt")))
 
 
+def starting_passer_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who started as passer in each team's game, whether that was a change, and their earlier passing for the team."""
+    plays = read_table(spark, data_dir, "plays").withColumn("passer", passer())
+    reg = regular_season(current_plays(plays, [*games.GAME_PLAY_COLUMNS, "passer"]))
+    return passers.starting_passer_form(passers.passing_rollup(reg).checkpoint())
+
+
 def top_offenses(spark: SparkSession, data_dir: str, top: int = 5,
                  min_plays: int = 100) -> DataFrame:
     """The most efficient offenses of each league season by EPA per play."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.functions.odds import american_odds, edge, edge_class, implied_probability, percent_text
-from huddle.operators import elo, features, serving
+from huddle.operators import elo, features, replay, serving
 from huddle.operators.model import mlp_probability
 from huddle.plans.games import elo_history
 from huddle.plans.market import elements
@@ -183,3 +183,21 @@ def elo_slate_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         (1.0 - p).alias("away_elo_prob"),
         edge(p, implied_probability("home_decimal_odds")).alias("home_edge"),
         edge(1.0 - p, implied_probability("away_decimal_odds")).alias("away_edge"))
+
+
+def replayed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Elo edges that each odds poll would have shown, from only the results that had landed by then.
+
+    Unlike ``elo_slate_edges``, which knows every result, this tells what a bet could have relied on.
+    """
+    flat = odds.flatten_odds(elements(spark, data_dir)).where("commence_time > polled_at")
+    asked = odds.resolve_teams(flat, read_table(spark, data_dir, "teams")).checkpoint()
+    plays = read_table(spark, data_dir, "plays").select(
+        "game_id", "play_id", "league_id", "season", "season_type", "game_date", "home_team", "away_team",
+        "home_score", "away_score", "game_seconds_remaining", "ingested_at")
+    changes = replay.result_changes(replay.known_from(plays, asked))
+    p = elo.elo_probability("home_elo", "away_elo")
+    return asked.join(replay.ratings_at_polls(changes, asked), ["poll_id", "odds_game_id"]).select(
+        "poll_id", "league_id", "odds_game_id", "polled_at", "home_elo", "away_elo",
+        edge(p, implied_probability("home_decimal_odds")).alias("home_edge"),
+        edge(1.0 - p, implied_probability("away_decimal_odds")).alias("away_edge"))
