@@ -68,6 +68,29 @@ def test_similarity_classes(docs, odd, n, percent):
         assert found == expected
 
 
+def test_a_large_family_is_sent_a_few_times(spark, monkeypatch):
+    # Made-up near copies: most differ from one text in a word, some in several.
+    drawn, rows = np.random.default_rng(5), []
+    for doc in range(600):
+        words = [f"w{i}" for i in range(120)]
+        for at in drawn.choice(120, 4 if doc % 40 == 7 else 1, replace=False):
+            words[at] = f"x{doc}"
+        rows.append((doc, " ".join(words)))
+    sent = []
+    links = similar.block_links
+
+    def counted(docs, placed, *more):
+        sent.append(placed.agg(F.sum(F.size("others"))).first()[0])
+        return links(docs, placed, *more)
+
+    monkeypatch.setattr(similar, "BLOCK_SETS", 20)
+    monkeypatch.setattr(similar, "block_links", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similarity_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == plain_classes(rows, 5, 80)
+    assert len({c for _, c in found.values()}) > 2
+    assert len(sent) == 2 and sum(sent) < 8 * len(rows)  # all pairs of 30 blocks would be 30 times
+
+
 def test_similar_rows_with_repeated_and_null_ids(odd):
     assert similar.similarity_classes(odd).count() == odd.count()
     kept = similar.without_similar(odd)
