@@ -116,6 +116,18 @@ def test_similar_sets_share_a_part():
                 assert lost == 0 or any(np.intersect1d(a[c], b[c]).size for c in a.keys() & b.keys())
 
 
+def test_a_common_passage_makes_no_family(spark):
+    # Made-up texts of 100 words of their own around a passage that all of them hold, and one near copy.
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(doc, " ".join([*(f"a{doc}x{i}" for i in range(50)), passage, *(f"b{doc}x{i}" for i in range(50))])) for doc in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[7][1] + " tail")], "doc_id long, text string").repartition(4)
+    made = similar.shingle_sets(docs, 4).cache()
+    counts = made.where("counts is not null").select("part", "counts")
+    assert 37 <= similar.frequent_counters(counts).sum() <= 40  # the passage's shingles, counted over all documents
+    assert similar.candidate_edges(docs, counts, 4, 85).count() == 1
+    made.unpersist()
+
+
 def test_linked_blocks_keep_the_same_classes():
     drawn = np.random.default_rng(3)
     base = np.sort(drawn.integers(0, 1 << 60, 100).astype(np.uint64))
