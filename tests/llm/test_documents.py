@@ -128,6 +128,19 @@ def test_a_common_passage_makes_no_family(spark):
     made.unpersist()
 
 
+def test_texts_are_shuffled_once_to_drop_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(similar, "classified", lambda docs, n, percent: docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.lit(9).alias("n_shingles"), F.col("doc_id").alias("class")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = similar.without_similar(spark.createDataFrame([(1, BASE), (1, BASE), (2, BASE)], "doc_id long, text string"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange hashpartitioning\(_id", plan)) == 2  # the texts and the marked rows
+
+
 def test_linked_blocks_keep_the_same_classes():
     drawn = np.random.default_rng(3)
     base = np.sort(drawn.integers(0, 1 << 60, 100).astype(np.uint64))
