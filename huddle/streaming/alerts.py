@@ -52,7 +52,7 @@ def price_jumps(quotes: DataFrame, jump: float = JUMP) -> DataFrame:
 def apply_alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: AlertTables) -> None:
     """Store the batch's quotes and restate the alerts of its games."""
     quotes = home_quotes(batch).persist()
-    quotes.write.mode("append").partitionBy("league_id").parquet(tables.quotes)
+    quotes.hint("rebalance", F.col("league_id")).write.mode("append").partitionBy("league_id").parquet(tables.quotes)
     touched = quotes.select(*GAME).distinct()
     stored = spark.read.schema(QUOTE_SCHEMA).parquet(tables.quotes).join(touched, GAME, "left_semi")
     # A game without alerts keeps a row of its own, which replaces alerts that no longer hold.
