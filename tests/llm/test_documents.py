@@ -104,6 +104,13 @@ def test_similar_rows_with_repeated_and_null_ids(odd):
     assert sorted((str(r.doc_id), r.text) for r in similar.without_similar(rows).collect()) == [("1", BASE), ("2", other), ("None", "no id")]
 
 
+def test_few_other_texts_are_joined_with_families(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.range(7, 20_000, 100).select(F.col("id").alias("doc_id"))
+    found = {r.doc_id for r in similar.likely_among(rows, wanted).collect()}
+    assert {r.doc_id for r in wanted.collect()} <= found and len(found) < 210
+
+
 def test_similar_sets_share_a_part():
     drawn = np.random.default_rng(8)
     common = np.sort(drawn.integers(0, 1 << 63, 300).astype(np.uint64) * np.uint64(2))
