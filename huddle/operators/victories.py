@@ -4,6 +4,7 @@ Each team of a league's season hands out its whole score, in equal parts to the
 games; a team without a loss gives every team an equal part. Scores are what remains the same when
 ``KEPT`` of each score comes from others and the rest is dealt out equally: PageRank on the graph of
 who beat whom. A step is one join of narrow rows, a row per pair of teams, for all seasons at once.
+Its joins are shuffled: broadcasts would send all scores through the driver in every step.
 """
 
 from __future__ import annotations
@@ -37,11 +38,11 @@ def victory_scores(summary: DataFrame) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         part = state.select(*SEASON, F.col("team").alias("loser"), (F.col("score") / F.nullif("losses", F.lit(0))).alias("part"))
-        received = (beaten.join(part, [*SEASON, "loser"]).groupBy(*SEASON, F.col("winner").alias("team"))
+        received = (beaten.join(part.hint("shuffle_hash"), [*SEASON, "loser"]).groupBy(*SEASON, F.col("winner").alias("team"))
                     .agg(F.sum(F.col("n") * F.col("part")).alias("received")))
         shared = F.sum(F.when(F.col("losses") == 0, F.col("score")).otherwise(0.0)).over(season)
         score = (1 - KEPT) / size + KEPT * (F.coalesce("received", F.lit(0.0)) + shared / size)
-        return (state.join(received, [*SEASON, "team"], "left").withColumn("new", score)
+        return (state.join(received.hint("shuffle_hash"), [*SEASON, "team"], "left").withColumn("new", score)
                 .select(*SEASON, "team", "wins", "losses", F.col("new").alias("score"), F.abs(F.col("new") - F.col("score")).alias("moved")))
 
     for _ in range(MOST_ROUNDS):

@@ -33,6 +33,20 @@ def plain_scores(rows):
     return score
 
 
+def test_victory_scores_are_not_sent_through_the_driver(spark, monkeypatch):
+    games = spark.createDataFrame([(1, 2024, "A", "B", 3, 0), (1, 2024, "B", "A", 7, 3)], SCHEMA)
+    plans, checkpoint = [], type(games).checkpoint
+
+    def noted(df, eager=True):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(type(games), "checkpoint", noted)
+    assert victories.victory_scores(games).count() == 2
+    steps = [p for p in plans if "Join" in p]
+    assert steps and all("ShuffledHashJoin" in p and "BroadcastHashJoin" not in p and "SortMergeJoin" not in p for p in steps)
+
+
 def test_victory_scores(spark, sf01):
     rows = [(1, 2024, "A", "B", 3, 0), (1, 2024, "C", "A", 1, 9), (1, 2024, "B", "C", 7, 6), (1, 2024, "B", "C", 7, 7), (1, 2024, "B", "C", None, 7)]
     found = {r.team: r for r in victories.victory_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
