@@ -47,7 +47,7 @@ def ingest_plays_into(spark: SparkSession, plays: DataFrame, out_dir: str) -> Da
     """
     valid, invalid = split_valid(plays)
     write_parquet(invalid, f"{out_dir}/quarantine")
-    store_plays(valid, f"{out_dir}/plays")
+    write_parquet(valid, f"{out_dir}/plays", PLAY_PARTITIONS)  # already lies together by league and season
     return read_stored_plays(spark, f"{out_dir}/plays")
 
 
