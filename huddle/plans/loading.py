@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.session import run_dir
-from huddle.sources.plays import (PLAY_COLUMNS, PLAY_SCHEMA, current_plays, in_seasons,
+from huddle.sources.plays import (PLAY_COLUMNS, PLAY_KEY, PLAY_SCHEMA, current_plays, in_seasons,
                                   read_plays_exchange, split_valid, write_plays_exchange)
 from huddle.sources.tables import read_stored, read_table, write_parquet
 
@@ -34,6 +34,38 @@ def store_plays(df: DataFrame, path: str) -> None:
     write_parquet(clustered_for_write(df.select(*PLAY_COLUMNS)), path, PLAY_PARTITIONS)
 
 
+def moved_games(plays: DataFrame) -> DataFrame:
+    """Games whose plays landed under several leagues or seasons, as a correction may bring about, with the first of them."""
+    places = plays.select("game_id", *PLAY_PARTITIONS).distinct()
+    return (places.groupBy("game_id").agg(F.count(F.lit(1)).alias("_places"), F.min(F.struct(*PLAY_PARTITIONS)).alias("_place"))
+            .filter("_places > 1").select(F.col("game_id").alias("_moved"), "_place"))
+
+
+def latest_plays_by_season(plays: DataFrame, moved: DataFrame) -> DataFrame:
+    """The current version of every play, lying together by league and season.
+
+    All versions of a play must meet in one task. They do where plays are brought together by league, season
+    and game, if those of ``moved`` games all go to one place. So the plays are shuffled once, both to find the
+    current versions and to write them by league and season.
+    """
+    found = plays.select(*PLAY_COLUMNS).join(moved, F.col("game_id").eqNullSafe(F.col("_moved")), "left")
+    place = [F.when(F.col("_place").isNull(), F.col(c)).otherwise(F.col("_place")[c]).alias(f"_{c}") for c in PLAY_PARTITIONS]
+    placed = found.select(*PLAY_COLUMNS, *place)
+    names = [f"_{c}" for c in PLAY_PARTITIONS]
+    rest = [c for c in PLAY_COLUMNS if c not in PLAY_KEY]
+    latest = (placed.repartitionByRange(*names, "game_id").groupBy(*names, *PLAY_KEY)
+              .agg(F.max_by(F.struct(*rest), "ingested_at").alias("_v")))
+    return latest.select(*PLAY_KEY, *[F.col("_v")[c].alias(c) for c in rest]).select(*PLAY_COLUMNS)
+
+
+def store_current_plays(plays: DataFrame, path: str) -> None:
+    """Store the latest landed version of every play by league and season."""
+    moved = moved_games(plays).persist()
+    moved.count()  # Spark then knows how few they are, and joins them without a shuffle
+    write_parquet(latest_plays_by_season(plays, moved), path, PLAY_PARTITIONS)
+    moved.unpersist()
+
+
 def read_stored_plays(spark: SparkSession, path: str) -> DataFrame:
     """Reload a stored play table; partition columns get their declared types."""
     return read_stored(spark, path, PLAY_SCHEMA).select(*PLAY_COLUMNS)
@@ -57,21 +89,16 @@ def ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
                              run_dir(spark, "ingest_plays"))
 
 
-def merge_plays(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert landed records into the stored plays, latest landing wins.
+def upsert_plays(spark: SparkSession, stored_path: str | None, landed: DataFrame,
+                 out_path: str) -> DataFrame:
+    """Write the merge of a stored version and a landed batch as a new version; of each play the latest landing wins.
 
     The merge is idempotent and order-free: applying batches in any order,
     any number of times, gives the same table.
     """
-    return current_plays(stored.select(*PLAY_COLUMNS).unionByName(landed.select(*PLAY_COLUMNS)))
-
-
-def upsert_plays(spark: SparkSession, stored_path: str | None, landed: DataFrame,
-                 out_path: str) -> DataFrame:
-    """Write the merge of a stored version and a landed batch as a new version."""
     stored = (read_stored_plays(spark, stored_path) if stored_path
               else spark.createDataFrame([], PLAY_SCHEMA))
-    store_plays(merge_plays(stored, landed), out_path)
+    store_current_plays(stored.select(*PLAY_COLUMNS).unionByName(landed.select(*PLAY_COLUMNS)), out_path)
     return read_stored_plays(spark, out_path)
 
 
@@ -114,7 +141,7 @@ def backfill_seasons(spark: SparkSession, data_dir: str,
     """Store the current plays, then rebuild the chosen seasons only."""
     plays = read_table(spark, data_dir, "plays")
     table = f"{run_dir(spark, 'backfill_seasons')}/plays"
-    store_plays(current_plays(plays), table)
+    store_current_plays(plays, table)
     return backfill_into(spark, plays, table, seasons)
 
 

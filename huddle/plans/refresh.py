@@ -12,11 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.operators import features
-from huddle.plans.loading import ingest_plays_into, read_stored_plays, store_plays
+from huddle.plans.loading import ingest_plays_into, read_stored_plays, store_current_plays
 from huddle.plans.serving import predict_from_artifacts, report_from
 from huddle.plans.training import fit_model, feature_table_from, prepare
 from huddle.session import run_dir
-from huddle.sources.plays import current_plays, regular_season
+from huddle.sources.plays import regular_season
 from huddle.sources.tables import read_stored, read_table, write_parquet
 
 STEP_SCHEMA = "step int, name string, table_path string, rows bigint"
@@ -45,7 +45,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store_current():
         path = f"{out}/current_plays"
-        store_plays(current_plays(valid), path)
+        store_current_plays(valid, path)
         return path, read_stored_plays(spark, path)
     current = step("current_plays", store_current)
 
