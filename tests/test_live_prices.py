@@ -61,6 +61,18 @@ def test_a_late_poll_takes_an_alert_back(spark):
     assert alerts.read_alerts(spark, tables).count() == 0
 
 
+def test_a_batch_of_plays_is_not_kept_in_memory(spark, monkeypatch, tmp_path):
+    teams = spark.createDataFrame(TEAMS, "league_id bigint, full_name string, team_code string")
+    logged, append = [], settlement.append_plays
+    monkeypatch.setattr(settlement, "append_plays", lambda tables, plays: (logged.append(
+        plays._jdf.queryExecution().withCachedData().toString()), append(tables, plays)))
+    tables = settlement.SettlementTables(str(tmp_path))
+    batch = settlement.events(polls_frame(spark, [(1, 12, 1.8, 2.1)]), plays_of(spark, 21, 14))
+    settlement.apply_event_batch(spark, batch, 0, tables, teams)
+    assert len(logged) == 1 and "InMemoryRelation" not in logged[0]
+    assert [r.winner for r in settlement.read_settled(spark, tables).collect()] == ["home"]
+
+
 def test_prices_settle_whichever_lands_last(spark):
     teams = spark.createDataFrame(TEAMS, "league_id bigint, full_name string, team_code string")
     waves = {"polls": polls_frame(spark, [(1, 12, 1.8, 2.1), (2, 21, 9.0, 1.01)]), "plays": plays_of(spark, 21, 14)}
